@@ -1,0 +1,61 @@
+"""DuckDB statements that state what a query returns, used to test the Spark plans.
+
+Each ``<name>.sql`` beside this module computes query ``name`` over tables
+registered as views under their own names.  The files share a few
+placeholders, expanded here:
+
+* ``{as_of}`` -- the screen date, ``yyyy-MM-dd``;
+* ``{num}`` -- the number-parsing pattern (RE2 syntax, case folded by hand);
+* ``{screen_metrics}`` -- the common table expressions of ``screen_metrics.sql``;
+* ``{now_sales}`` / ``{now_op}`` -- current-window columns compared for growth;
+* ``{div:N:D}`` -- the screen's division: ±inf by the sign of N when D is 0,
+  null for 0/0, NaN or a null input.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+from pathlib import Path
+
+from garpscan.config import DEFAULT_AS_OF
+
+_DIR = Path(__file__).parent
+
+# The number rule of garpscan.functions.numbers.NUMBER_PATTERN, spelled for RE2
+# without the (?i) flag so that '\d' and '\s' keep their ASCII meaning.
+NUMBER_PATTERN_RE2 = (
+    r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$"
+)
+
+_DIV = re.compile(r"\{div:([^:{}]+):([^{}]+)\}")
+
+
+def _division(match: re.Match) -> str:
+    n, d = match.group(1), match.group(2)
+    return (
+        f"(CASE WHEN ({n}) IS NULL OR ({d}) IS NULL THEN NULL "
+        f"WHEN ({d}) = 0 THEN CASE WHEN ({n}) > 0 THEN 'inf'::DOUBLE "
+        f"WHEN ({n}) < 0 THEN '-inf'::DOUBLE END "
+        f"WHEN isnan(({n}) / ({d})) THEN NULL ELSE ({n}) / ({d}) END)"
+    )
+
+
+def reference_sql(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
+    """The DuckDB statement of query ``name`` with its placeholders expanded."""
+    text = (_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    if "{screen_metrics}" in text:
+        metrics = (_DIR / "screen_metrics.sql").read_text(encoding="utf-8")
+        metrics = "\n".join(l for l in metrics.splitlines() if not l.startswith("--"))
+        text = text.replace("{screen_metrics}", metrics)
+    forecast = name == "screen_forecast_growth"
+    text = text.replace("{now_sales}", "FSales" if forecast else "Sales")
+    text = text.replace("{now_op}", "FOP" if forecast else "OP")
+    text = _DIV.sub(_division, text)
+    text = text.replace("{num}", NUMBER_PATTERN_RE2)
+    return text.replace("{as_of}", as_of.isoformat())
+
+
+def available() -> list[str]:
+    """Names of every query that has a reference statement."""
+    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != "screen_metrics")
