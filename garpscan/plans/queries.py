@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, Criteria
 from garpscan.operators.names import company_names as _company_names
-from garpscan.plans import filings, report
+from garpscan.plans import filings, landing, report
 from garpscan.plans import screen as screen_plan
+from garpscan.sources import pages
 from garpscan.sources.tables import Tables
 
 
@@ -106,3 +107,92 @@ ALL = {
     "screen_digest": screen_digest,
     "format_entries": format_entries,
 }
+
+
+# --- landed API pages -------------------------------------------------------
+
+LANDED_AS_OF = dt.date(2025, 2, 14)
+
+
+def unpack_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed page's records, whatever the fetch's outcome."""
+    return pages.unpack_pages(Tables(spark, data_dir).api_responses)
+
+
+def complete_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every landed fetch and which one is accepted per endpoint and day."""
+    return landing.complete_chains(Tables(spark, data_dir).api_responses)
+
+
+def landed_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered per endpoint and day by the accepted fetch."""
+    return landing.landed_batch_counts(Tables(spark, data_dir).api_responses)
+
+
+def land_disclosure_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Disclosure rows of accepted filing fetches; written by day when ``out_dir`` is given."""
+    p = Tables(spark, data_dir).api_responses
+    if out_dir:
+        return landing.land_pages(p, pages.FINS_ENDPOINT, out_dir)
+    return landing.disclosure_records(p)
+
+
+def land_bar_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bar rows of accepted price fetches; written by day when ``out_dir`` is given."""
+    p = Tables(spark, data_dir).api_responses
+    if out_dir:
+        return landing.land_pages(p, pages.BARS_ENDPOINT, out_dir)
+    return landing.bar_records(p)
+
+
+def land_master_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The company master from the accepted master fetch; fails when none is complete."""
+    master = landing.master_records(Tables(spark, data_dir).api_responses)
+    if out_dir:
+        master.write.mode("overwrite").parquet(f"{out_dir}/master")
+        return spark.read.parquet(f"{out_dir}/master")
+    return master
+
+
+def stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted bar pages whose records describe another day than requested."""
+    return landing.stale_pages(Tables(spark, data_dir).api_responses)
+
+
+def fetch_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch outcomes and unrecovered days per endpoint and month."""
+    return landing.fetch_failure_summary(Tables(spark, data_dir).api_responses)
+
+
+def fetch_plan_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days each screening run needs fetched that lack a complete landing."""
+    t = Tables(spark, data_dir)
+    return landing.fetch_plan_gaps(t.screen_runs, t.api_responses)
+
+
+def union_disclosure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat-table and landed-page filings as one bag of rows."""
+    t = Tables(spark, data_dir)
+    return landing.union_disclosure_sources(t.fin_summary, landing.disclosure_records(t.api_responses))
+
+
+def screen_from_landed_pages(spark: SparkSession, data_dir: str, as_of: dt.date = LANDED_AS_OF,
+                             criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
+    """The whole screen from raw landed pages: accept, unpack, screen."""
+    fins, bars, master = landing.landed_inputs(Tables(spark, data_dir).api_responses)
+    return screen_plan.screen(fins, bars, master, as_of, criteria, name_col="CoName")
+
+
+ALL.update({
+    "unpack_pages": unpack_pages,
+    "complete_chains": complete_chains,
+    "landed_batch_counts": landed_batch_counts,
+    "land_disclosure_pages": land_disclosure_pages,
+    "land_bar_pages": land_bar_pages,
+    "land_master_pages": land_master_pages,
+    "stale_pages": stale_pages,
+    "fetch_failure_summary": fetch_failure_summary,
+    "fetch_plan_gaps": fetch_plan_gaps,
+    "union_disclosure_sources": union_disclosure_sources,
+    "screen_from_landed_pages": screen_from_landed_pages,
+})
