@@ -33,23 +33,23 @@ def snapshot_day(
 
 
 def latest_close(bars: DataFrame, keys: tuple[str, ...] = ("Date", "Code")) -> DataFrame:
-    """One row per ``keys``: the close text of the latest-``fetched_at`` delivery.
+    """One row per ``keys``: ``Price``, the parsed close of the latest-``fetched_at`` delivery.
 
     Copies of a bar share ``fetched_at`` and are identical, so ties are
-    harmless.  A blank close of the latest delivery stays blank: the newest
-    delivery is what the feed currently says.
+    harmless.  A blank close of the latest delivery gives a null price even
+    when an earlier delivery had one: the newest delivery is what the feed
+    currently says.  Parsing before the reduction equals parsing the winner,
+    and keeps the aggregation buffer a double (a hash aggregate with a
+    map-side step) instead of a string (a sort aggregate).
     """
-    return bars.groupBy(*keys).agg(F.max_by("C", "fetched_at").alias("C"))
+    typed = bars.select(*keys, "fetched_at", parse_number("C").alias("Price"))
+    return typed.groupBy(*keys).agg(F.max_by("Price", "fetched_at").alias("Price"))
 
 
 def prices_on(bars: DataFrame, day: dt.date) -> DataFrame:
     """``(snapshot_date, Code, Price)`` for every company with a bar on ``day``."""
-    on_day = bars.where(F.col("Date") == F.lit(day)).select("Date", "Code", "C", "fetched_at")
-    return latest_close(on_day).select(
-        F.col("Date").alias("snapshot_date"),
-        "Code",
-        parse_number("C").alias("Price"),
-    )
+    on_day = bars.where(F.col("Date") == F.lit(day))
+    return latest_close(on_day).select(F.col("Date").alias("snapshot_date"), "Code", "Price")
 
 
 def market_days(bars: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, Criteria
 from garpscan.operators.names import company_names as _company_names
-from garpscan.plans import filings, landing, report
+from garpscan.plans import audits, filings, landing, report
 from garpscan.plans import screen as screen_plan
 from garpscan.sources import pages
 from garpscan.sources.tables import Tables
@@ -196,3 +196,116 @@ ALL.update({
     "union_disclosure_sources": union_disclosure_sources,
     "screen_from_landed_pages": screen_from_landed_pages,
 })
+
+
+# --- feed audits and curated tables -----------------------------------------
+
+
+def quarantine_unparsable_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Filing measures whose text is present but not a number; written when ``out_dir`` is given."""
+    bad = audits.quarantine_unparsable_measures(Tables(spark, data_dir).fin_summary)
+    if out_dir:
+        bad.write.mode("overwrite").parquet(f"{out_dir}/measure_quarantine")
+        return spark.read.parquet(f"{out_dir}/measure_quarantine")
+    return bad
+
+
+def measure_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each filing measure is missing, blank, NaN, parsed or other."""
+    return audits.measure_quality_report(Tables(spark, data_dir).fin_summary)
+
+
+def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes missing from the filings, the bars or the master."""
+    t = Tables(spark, data_dir)
+    return audits.orphan_codes(t.fin_summary, t.daily_bars, t.listed_info)
+
+
+def master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes delivered more than once in the company master."""
+    return audits.master_duplicates(Tables(spark, data_dir).listed_info)
+
+
+def curate_daily_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed bar per company and day; written partitioned by Date when ``out_dir`` is given."""
+    curated = audits.curate_daily_bars(Tables(spark, data_dir).daily_bars)
+    if out_dir:
+        path = f"{out_dir}/curated_bars"
+        curated.repartition("Date").write.mode("overwrite").partitionBy("Date").parquet(path)
+        return spark.read.parquet(path).select(*curated.columns)
+    return curated
+
+
+def curate_fin_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed filings, one per seq; null-code rows go to a quarantine table when writing."""
+    typed, quarantine = audits.curate_fin_summary(Tables(spark, data_dir).fin_summary)
+    if out_dir:
+        typed.write.mode("overwrite").parquet(f"{out_dir}/filings")
+        quarantine.write.mode("overwrite").parquet(f"{out_dir}/filings_quarantine")
+        return spark.read.parquet(f"{out_dir}/filings")
+    return typed
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars delivered more than once, and whether their closes conflict."""
+    return audits.duplicate_deliveries(Tables(spark, data_dir).daily_bars)
+
+
+def stale_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days when the price feed re-served an old trading day."""
+    return audits.stale_deliveries(Tables(spark, data_dir).daily_bars)
+
+
+def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings that arrived after later-dated filings of the same company."""
+    return audits.late_filings(Tables(spark, data_dir).fin_summary)
+
+
+def weekend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filing and bar rows dated on weekends."""
+    t = Tables(spark, data_dir)
+    return audits.weekend_rows(t.fin_summary, t.daily_bars)
+
+
+def filing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings per disclosure day and document type."""
+    return audits.filing_calendar(Tables(spark, data_dir).fin_summary)
+
+
+def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with a usable close per trading day."""
+    return audits.price_coverage(Tables(spark, data_dir).daily_bars)
+
+
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-to-close daily returns per company."""
+    return audits.daily_returns(Tables(spark, data_dir).daily_bars)
+
+
+def approx_top_filing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest disclosure days."""
+    return audits.top_filing_days(Tables(spark, data_dir).fin_summary)
+
+
+def approx_distinct_filers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct filing companies per month."""
+    return audits.distinct_filers(Tables(spark, data_dir).fin_summary)
+
+
+ALL.update({
+    "quarantine_unparsable_measures": quarantine_unparsable_measures,
+    "measure_quality_report": measure_quality_report,
+    "orphan_codes": orphan_codes,
+    "master_duplicates": master_duplicates,
+    "curate_daily_bars": curate_daily_bars,
+    "curate_fin_summary": curate_fin_summary,
+    "duplicate_deliveries": duplicate_deliveries,
+    "stale_deliveries": stale_deliveries,
+    "late_filings": late_filings,
+    "weekend_rows": weekend_rows,
+    "filing_calendar": filing_calendar,
+    "price_coverage": price_coverage,
+    "daily_returns": daily_returns,
+    "approx_top_filing_days": approx_top_filing_days,
+    "approx_distinct_filers": approx_distinct_filers,
+})

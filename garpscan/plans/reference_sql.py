@@ -8,6 +8,7 @@ placeholders, expanded here:
 * ``{num}`` -- the number-parsing pattern (RE2 syntax, case folded by hand);
 * ``{screen_metrics}`` -- the common table expressions of ``screen_metrics.sql``;
 * ``{now_sales}`` / ``{now_op}`` -- current-window columns compared for growth;
+* ``{parse:X}`` -- column X parsed by the number rule, named X;
 * ``{div:N:D}`` -- the screen's division: ±inf by the sign of N when D is 0,
   null for 0/0, NaN or a null input.
 """
@@ -29,6 +30,7 @@ NUMBER_PATTERN_RE2 = (
 )
 
 _DIV = re.compile(r"\{div:([^:{}]+):([^{}]+)\}")
+_PARSE = re.compile(r"\{parse:(\w+)\}")
 
 
 def _division(match: re.Match) -> str:
@@ -52,6 +54,11 @@ def reference_sql(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
     text = text.replace("{now_sales}", "FSales" if forecast else "Sales")
     text = text.replace("{now_op}", "FOP" if forecast else "OP")
     text = _DIV.sub(_division, text)
+    text = _PARSE.sub(
+        lambda m: f"CASE WHEN regexp_matches({m.group(1)}, '{{num}}') "
+        f"THEN TRY_CAST(trim({m.group(1)}) AS DOUBLE) END AS {m.group(1)}",
+        text,
+    )
     text = text.replace("{num}", NUMBER_PATTERN_RE2)
     return text.replace("{as_of}", as_of.isoformat())
 

@@ -36,7 +36,7 @@ snap AS (
     WHERE b.Date BETWEEN a.e - 29 AND a.e AND isodow(b.Date) <= 5
 ),
 closes AS (
-    SELECT b.Date AS snapshot_date, b.Code, arg_max(b.C, b.fetched_at) AS C
+    SELECT b.Date AS snapshot_date, b.Code, arg_max_null(b.C, b.fetched_at) AS C
     FROM daily_bars b, snap s
     WHERE b.Date = s.d
     GROUP BY b.Date, b.Code
