@@ -11,10 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from garpscan import schemas
 
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, Criteria
 from garpscan.operators.names import company_names as _company_names
-from garpscan.plans import audits, filings, landing, report
+from garpscan.plans import audits, backtest, filings, landing, report
 from garpscan.plans import screen as screen_plan
 from garpscan.sources import pages
 from garpscan.sources.tables import Tables
@@ -309,3 +312,62 @@ ALL.update({
     "approx_top_filing_days": approx_top_filing_days,
     "approx_distinct_filers": approx_distinct_filers,
 })
+
+
+# --- many runs at once -------------------------------------------------------
+
+
+def _runset(spark: SparkSession, data_dir: str) -> tuple[Tables, backtest.RunSet]:
+    t = Tables(spark, data_dir)
+    return t, backtest.RunSet(t.fin_summary, t.daily_bars, t.screen_runs)
+
+
+def run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges and request keys of every screening run."""
+    return backtest.run_windows(Tables(spark, data_dir).screen_runs)
+
+
+def screen_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which runs have an empty current window, prior window or price snapshot."""
+    _, rs = _runset(spark, data_dir)
+    return rs.inputs().select("run_id", "now_rows", "prev_rows", "snapshot_date", "snapshot_rows", "ok")
+
+
+def backtest_screen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's matches with its own as_of and limits."""
+    t = Tables(spark, data_dir)
+    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
+    return matches
+
+
+def digest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digest each run would have sent."""
+    t, rs = _runset(spark, data_dir)
+    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
+    return backtest.digests(matches, rs.inputs())
+
+
+def backtest_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches per run, and whether the run had its inputs."""
+    t, rs = _runset(spark, data_dir)
+    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
+    return backtest.match_counts(matches, t.screen_runs, rs.inputs())
+
+
+def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfiltered company metrics at every run whose current window and snapshot have rows."""
+    t, rs = _runset(spark, data_dir)
+    ran = rs.inputs().where((F.col("now_rows") > 0) & (F.col("snapshot_rows") > 0)).select("run_id", "as_of")
+    return F.broadcast(ran).join(rs.metrics(), "as_of").select(
+        "run_id", "as_of", *schemas.METRIC_COLUMNS
+    )
+
+
+ALL.update({
+    "run_windows": run_windows,
+    "screen_input_checks": screen_input_checks,
+    "backtest_screen_runs": backtest_screen_runs,
+    "digest_per_run": digest_per_run,
+    "backtest_match_counts": backtest_match_counts,
+    "metrics_history": metrics_history,
+})

@@ -6,7 +6,8 @@ placeholders, expanded here:
 
 * ``{as_of}`` -- the screen date, ``yyyy-MM-dd``;
 * ``{num}`` -- the number-parsing pattern (RE2 syntax, case folded by hand);
-* ``{screen_metrics}`` -- the common table expressions of ``screen_metrics.sql``;
+* ``{screen_metrics}`` / ``{backtest_metrics}`` -- shared common table
+  expressions of one screen, or of every run in ``screen_runs``;
 * ``{now_sales}`` / ``{now_op}`` -- current-window columns compared for growth;
 * ``{parse:X}`` -- column X parsed by the number rule, named X;
 * ``{div:N:D}`` -- the screen's division: ±inf by the sign of N when D is 0,
@@ -22,6 +23,8 @@ from pathlib import Path
 from garpscan.config import DEFAULT_AS_OF
 
 _DIR = Path(__file__).parent
+# Files holding shared common table expressions rather than whole statements.
+_FRAGMENTS = ("screen_metrics", "backtest_metrics")
 
 # The number rule of garpscan.functions.numbers.NUMBER_PATTERN, spelled for RE2
 # without the (?i) flag so that '\d' and '\s' keep their ASCII meaning.
@@ -46,10 +49,11 @@ def _division(match: re.Match) -> str:
 def reference_sql(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
     """The DuckDB statement of query ``name`` with its placeholders expanded."""
     text = (_DIR / f"{name}.sql").read_text(encoding="utf-8")
-    if "{screen_metrics}" in text:
-        metrics = (_DIR / "screen_metrics.sql").read_text(encoding="utf-8")
-        metrics = "\n".join(l for l in metrics.splitlines() if not l.startswith("--"))
-        text = text.replace("{screen_metrics}", metrics)
+    for fragment in _FRAGMENTS:
+        if "{" + fragment + "}" in text:
+            body = (_DIR / f"{fragment}.sql").read_text(encoding="utf-8")
+            body = "\n".join(line for line in body.splitlines() if not line.startswith("--"))
+            text = text.replace("{" + fragment + "}", body)
     forecast = name == "screen_forecast_growth"
     text = text.replace("{now_sales}", "FSales" if forecast else "Sales")
     text = text.replace("{now_op}", "FOP" if forecast else "OP")
@@ -65,4 +69,4 @@ def reference_sql(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
 
 def available() -> list[str]:
     """Names of every query that has a reference statement."""
-    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != "screen_metrics")
+    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem not in _FRAGMENTS)
