@@ -17,7 +17,7 @@ from garpscan import schemas
 
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, Criteria
 from garpscan.operators.names import company_names as _company_names
-from garpscan.plans import audits, backtest, filings, landing, report
+from garpscan.plans import analytics, audits, backtest, filings, landing, report
 from garpscan.plans import screen as screen_plan
 from garpscan.sources import pages
 from garpscan.sources.tables import Tables
@@ -371,3 +371,81 @@ ALL.update({
     "backtest_match_counts": backtest_match_counts,
     "metrics_history": metrics_history,
 })
+
+
+# --- analyses on screen results ---------------------------------------------
+
+
+def _default_backtest(spark: SparkSession, data_dir: str):
+    t, rs = _runset(spark, data_dir)
+    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
+    ordered = analytics.default_runs_that_ran(t.screen_runs, rs.inputs())
+    return t, rs, matches, ordered
+
+
+def match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies entering or leaving the default screen between consecutive default runs."""
+    _, _, matches, ordered = _default_backtest(spark, data_dir)
+    return analytics.match_changes(matches, ordered)
+
+
+def match_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's longest streak of consecutive matching default runs."""
+    _, _, matches, ordered = _default_backtest(spark, data_dir)
+    return analytics.match_streaks(matches, ordered)
+
+
+def matches_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching companies per run and sector."""
+    t = Tables(spark, data_dir)
+    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
+    return analytics.matches_by_sector(matches, t.listed_info)
+
+
+def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return of each default-run match over the next 20 market days."""
+    t, _, matches, ordered = _default_backtest(spark, data_dir)
+    return analytics.forward_returns(matches, ordered, t.daily_bars)
+
+
+def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate PER, PBR and ROE percentiles at each default run."""
+    t, rs = _runset(spark, data_dir)
+    runs = t.screen_runs.where(F.col("label") == "default").select("run_id", "as_of")
+    metrics = F.broadcast(runs).join(rs.metrics(), "as_of")
+    return analytics.metric_quantiles(metrics)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Matches at ``as_of`` for every point of a grid of limits."""
+    return analytics.threshold_sweep(company_metrics(spark, data_dir, as_of))
+
+
+def screen_funnel(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Companies surviving each successive screen condition at ``as_of``."""
+    return analytics.screen_funnel(company_metrics(spark, data_dir, as_of))
+
+
+def sector_relative_valuation(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """PER and PBR of each company against its sector median at ``as_of``."""
+    t = Tables(spark, data_dir)
+    return analytics.sector_relative_valuation(company_metrics(spark, data_dir, as_of), t.listed_info)
+
+
+def window_counts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Row counts a screen logs: window rows and companies, snapshot rows, matches."""
+    t = Tables(spark, data_dir)
+    return screen_plan.window_counts(t.fin_summary, t.daily_bars, t.listed_info, as_of)
+
+
+ALL.update({
+    "match_changes": match_changes,
+    "match_streaks": match_streaks,
+    "matches_by_sector": matches_by_sector,
+    "forward_returns": forward_returns,
+    "approx_metric_quantiles": approx_metric_quantiles,
+    "threshold_sweep": threshold_sweep,
+    "screen_funnel": screen_funnel,
+    "sector_relative_valuation": sector_relative_valuation,
+    "window_counts": window_counts,
+})

@@ -183,3 +183,39 @@ def yoy_growth(
         growth_pct("Sales_now", "Sales_prev").alias("Sales_growth"),
         growth_pct("OP_now", "OP_prev").alias("OP_growth"),
     )
+
+
+def window_counts(
+    fin: DataFrame,
+    bars: DataFrame,
+    master: DataFrame,
+    as_of: dt.date | str,
+    criteria: Criteria = DEFAULT_CRITERIA,
+    windows: ScreenWindows = DEFAULT_WINDOWS,
+) -> DataFrame:
+    """The counts a screen logs, one row per stage.
+
+    'now_rows' / 'prev_rows' (filing rows, repeats included), 'now_codes' /
+    'prev_codes' (distinct non-null codes), 'snapshot_rows' and 'matches'.
+    """
+    spark = fin.sparkSession
+    w = disclosure_window(fin.select("Code", "DiscDate"), as_of, windows)
+    now, prev = F.col("period") == NOW, F.col("period") == PREV
+    filings = w.agg(
+        F.count(F.when(now, 1)).alias("now_rows"),
+        F.count(F.when(prev, 1)).alias("prev_rows"),
+        F.count_distinct(F.when(now, F.col("Code"))).alias("now_codes"),
+        F.count_distinct(F.when(prev, F.col("Code"))).alias("prev_codes"),
+    ).select(F.explode(F.array(*[
+        F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("rows"))
+        for s in ("now_rows", "prev_rows", "now_codes", "prev_codes")
+    ])).alias("r")).select("r.stage", "r.rows")
+    inputs = inspect_inputs(fin, bars, as_of, windows)
+    snapshot = spark.createDataFrame([("snapshot_rows", inputs.snapshot_rows)], "stage string, rows bigint")
+    if inputs.ok:
+        result = screen(fin, bars, master, as_of, criteria, windows)
+        matches = result.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit("matches").alias("stage"), "rows")
+    else:
+        matches = spark.createDataFrame([("matches", 0)], "stage string, rows bigint")
+    return filings.unionByName(snapshot).unionByName(matches)
