@@ -80,7 +80,12 @@ def stale_pages(pages: DataFrame) -> DataFrame:
 
 def fetch_failure_summary(pages: DataFrame) -> DataFrame:
     """Per endpoint, month and outcome: fetches, and days of the month never recovered."""
-    v = pg.judge_fetches(pages).withColumns({
+    return failure_summary_from_verdicts(pg.judge_fetches(pages))
+
+
+def failure_summary_from_verdicts(verdicts: DataFrame) -> DataFrame:
+    """``fetch_failure_summary`` from fetch verdicts."""
+    v = verdicts.withColumns({
         "month": month_start("request_date"),
         "outcome": F.coalesce(F.col("reason"), F.lit("ok")),
     })

@@ -20,7 +20,9 @@ from garpscan.operators.names import company_names as _company_names
 from garpscan.plans import analytics, audits, backtest, filings, landing, report
 from garpscan.plans import screen as screen_plan
 from garpscan.sources import pages
-from garpscan.sources.tables import Tables
+from garpscan.session import job_dir
+from garpscan.sources.tables import Tables, table_path
+from garpscan.streaming import jobs as streams
 
 
 def screen(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -449,3 +451,48 @@ ALL.update({
     "sector_relative_valuation": sector_relative_valuation,
     "window_counts": window_counts,
 })
+
+
+# --- streaming jobs ----------------------------------------------------------
+
+
+def stream_latest_filed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest values per company maintained from a stream of filings."""
+    src = table_path(data_dir, "fin_summary")
+    return streams.stream_latest_filed_values(spark, src, job_dir(spark, "stream_latest_filed_values", src))
+
+
+def stream_curated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated one-bar-per-day table maintained from a stream of deliveries."""
+    src = table_path(data_dir, "daily_bars")
+    return streams.stream_curated_bars(spark, src, job_dir(spark, "stream_curated_bars", src))
+
+
+def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disclosure table maintained from a stream of landed pages (the bar table too)."""
+    src = table_path(data_dir, "api_responses")
+    disclosures, _bars = streams.stream_land_pages(spark, src, job_dir(spark, "stream_land_pages", src))
+    return disclosures
+
+
+def stream_fetch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch outcome counts per endpoint and month, updated as pages land."""
+    src = table_path(data_dir, "api_responses")
+    return streams.stream_fetch_monitor(spark, src, job_dir(spark, "stream_fetch_monitor", src))
+
+
+def stream_screen_on_arrival(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The screen at a fixed ``as_of``, re-run as filings and bars arrive."""
+    fin_src, bars_src = table_path(data_dir, "fin_summary"), table_path(data_dir, "daily_bars")
+    work = job_dir(spark, "stream_screen_on_arrival", fin_src, bars_src, as_of.isoformat())
+    master = Tables(spark, data_dir).listed_info
+    return streams.stream_screen_on_arrival(spark, fin_src, bars_src, master, as_of, work)
+
+
+ALL.update({
+    "stream_latest_filed_values": stream_latest_filed_values,
+    "stream_curated_bars": stream_curated_bars,
+    "stream_land_pages": stream_land_pages,
+    "stream_fetch_monitor": stream_fetch_monitor,
+    "stream_screen_on_arrival": stream_screen_on_arrival,
+})

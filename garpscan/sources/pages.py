@@ -85,7 +85,11 @@ def judge_fetches(pages: DataFrame) -> DataFrame:
     'http_error', 'bad_json', 'page_gap', 'unfinished'.  ``accepted`` marks the
     complete fetch with the highest attempt per endpoint and request day.
     """
-    flags = page_flags(pages)
+    return judge_flags(page_flags(pages))
+
+
+def judge_flags(flags: DataFrame) -> DataFrame:
+    """``judge_fetches`` from precomputed ``page_flags`` (a few bytes per page)."""
     per_fetch = flags.groupBy(*FETCH_KEYS).agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("n_items").cast("bigint").alias("records"),
