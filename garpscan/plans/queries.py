@@ -17,7 +17,7 @@ from garpscan import schemas
 
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, Criteria
 from garpscan.operators.names import company_names as _company_names
-from garpscan.plans import analytics, audits, backtest, filings, landing, report
+from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, report
 from garpscan.plans import screen as screen_plan
 from garpscan.sources import pages
 from garpscan.session import job_dir
@@ -496,3 +496,27 @@ ALL.update({
     "stream_fetch_monitor": stream_fetch_monitor,
     "stream_screen_on_arrival": stream_screen_on_arrival,
 })
+
+
+# --- jobs that write ----------------------------------------------------------
+
+
+def screen_weekday_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                       out_dir: str | None = None) -> DataFrame:
+    """The weekday job: screen, then write the result, digest and counts for ``as_of``."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or job_dir(spark, "screen_weekday_run", data_dir)
+    return jobs.weekday_run(t.fin_summary, t.daily_bars, t.listed_info, as_of, out_dir)
+
+
+def merge_landed_days(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The bar table kept current from landed pages in monthly increments of arrival."""
+    src = table_path(data_dir, "api_responses")
+    work = work or job_dir(spark, "merge_landed_days", src)
+    return jobs.merge_landed_days(spark, Tables(spark, data_dir).api_responses, work)
+
+
+ALL.update({
+    "screen_weekday_run": screen_weekday_run,
+    "merge_landed_days": merge_landed_days,
+})
