@@ -17,7 +17,7 @@ from garpscan import schemas
 
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, Criteria
 from garpscan.operators.names import company_names as _company_names
-from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, report
+from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, models, report
 from garpscan.plans import screen as screen_plan
 from garpscan.sources import pages
 from garpscan.session import job_dir
@@ -520,3 +520,30 @@ ALL.update({
     "screen_weekday_run": screen_weekday_run,
     "merge_landed_days": merge_landed_days,
 })
+
+
+# --- learned views ------------------------------------------------------------
+
+
+def peer_clusters(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Peer clusters of the companies filing at ``as_of`` by their metrics."""
+    return models.peer_clusters(company_metrics(spark, data_dir, as_of))
+
+
+def growth_persistence_model(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Chance that today's growing companies still grow 10% a year later."""
+    t = Tables(spark, data_dir)
+    return models.growth_persistence(t.fin_summary, t.daily_bars, company_metrics(spark, data_dir, as_of))
+
+
+def screen_pass_model(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Chance that each company passes the default screen a year after ``as_of``."""
+    t = Tables(spark, data_dir)
+    return models.screen_pass_chance(t.fin_summary, t.daily_bars, company_metrics(spark, data_dir, as_of))
+
+
+ALL.update({
+    "peer_clusters": peer_clusters,
+    "growth_persistence_model": growth_persistence_model,
+    "screen_pass_model": screen_pass_model,
+})
