@@ -10,6 +10,7 @@ from garpscan.config import DEFAULT_WINDOWS, ScreenWindows
 from garpscan.functions.dates import month_start
 from garpscan.operators.errors import EmptyInputError
 from garpscan.operators.windows import run_days
+from garpscan.session import ensure_checkpoint_dir
 from garpscan.sources import pages as pg
 
 DISCLOSURE_TEXT_FIELDS = tuple(f for f in schemas.DISCLOSURE_RECORD_FIELDS if f != "DiscDate")
@@ -131,13 +132,17 @@ def landed_inputs(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Disclosures, bars and master shaped like the flat tables, from accepted pages.
 
     A disclosure's ``seq`` is its arrival order (request day, attempt, page,
-    position), as a struct so that no global numbering is needed.
+    position), as a struct so that no global numbering is needed.  The three
+    tables are checkpointed to the shared checkpoint folder: the screen runs
+    several small jobs over them, and the page bodies should be parsed once,
+    not once per job.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     fins = disclosure_records(pages).withColumn(
         "seq", F.struct("request_date", "attempt", "page_no", "pos")
-    )
-    bars = bar_records(pages)
-    master = master_records(pages).select(*schemas.MASTER_RECORD_FIELDS)
+    ).checkpoint()
+    bars = bar_records(pages).checkpoint()
+    master = master_records(pages).select(*schemas.MASTER_RECORD_FIELDS).checkpoint()
     return fins, bars, master
 
 
