@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from garpscan import schemas
 
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, Criteria
+
+__all__ = ["DEFAULT_AS_OF", "ALL"]
 from garpscan.operators.names import company_names as _company_names
 from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, models, report
 from garpscan.plans import screen as screen_plan
