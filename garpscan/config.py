@@ -65,6 +65,10 @@ DEFAULT_WINDOWS = ScreenWindows()
 # prior window covers the one a year before.
 DEFAULT_AS_OF = dt.date(2024, 8, 14)
 
+# The as_of used when screening from landed pages: price pages start in
+# August 2024, so the price search must lie after that.
+DEFAULT_LANDED_AS_OF = dt.date(2025, 2, 14)
+
 
 def as_date(value: dt.date | str) -> dt.date:
     """Accept a ``datetime.date`` or ISO ``yyyy-MM-dd`` text."""

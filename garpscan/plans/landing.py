@@ -30,9 +30,9 @@ def landed_batch_counts(pages: DataFrame) -> DataFrame:
 
 def disclosure_records(pages: DataFrame) -> DataFrame:
     """Accepted ``/fins/summary`` records with every field as delivered text."""
-    recs = pg.accepted_records(pages, pg.FINS_ENDPOINT)
+    recs = pg.accepted_records(pages, pg.FINS_ENDPOINT, schemas.DISCLOSURE_RECORD_FIELDS)
     return recs.select(
-        "response_id", "request_date", "attempt", "page_no", F.col("pos").cast("int").alias("pos"),
+        "response_id", "request_date", "attempt", "page_no", "pos",
         pg.record_field("Code").alias("Code"),
         pg.iso_date(pg.record_field("DiscDate")).alias("DiscDate"),
         *[pg.record_field(f).alias(f) for f in DISCLOSURE_TEXT_FIELDS if f != "Code"],
@@ -41,9 +41,9 @@ def disclosure_records(pages: DataFrame) -> DataFrame:
 
 def bar_records(pages: DataFrame) -> DataFrame:
     """Accepted ``/equities/bars/daily`` records; ``Date`` comes from the record itself."""
-    recs = pg.accepted_records(pages, pg.BARS_ENDPOINT, keep=("fetched_at",))
+    recs = pg.accepted_records(pages, pg.BARS_ENDPOINT, schemas.BAR_RECORD_FIELDS, keep=("fetched_at",))
     return recs.select(
-        "response_id", "request_date", "attempt", "page_no", F.col("pos").cast("int").alias("pos"),
+        "response_id", "request_date", "attempt", "page_no", "pos",
         "fetched_at",
         pg.iso_date(pg.record_field("Date")).alias("Date"),
         *[pg.record_field(f).alias(f) for f in schemas.BAR_RECORD_FIELDS if f != "Date"],
@@ -56,9 +56,9 @@ def master_records(pages: DataFrame) -> DataFrame:
     Fails rather than return an empty master when no master fetch is complete:
     an empty master would silently blank every company name.
     """
-    recs = pg.accepted_records(pages, pg.MASTER_ENDPOINT)
+    recs = pg.accepted_records(pages, pg.MASTER_ENDPOINT, schemas.MASTER_RECORD_FIELDS)
     out = recs.select(
-        "attempt", "page_no", F.col("pos").cast("int").alias("pos"),
+        "attempt", "page_no", "pos",
         *[pg.record_field(f).alias(f) for f in schemas.MASTER_RECORD_FIELDS if f != "ListingDate"],
         pg.iso_date(pg.record_field("ListingDate")).alias("ListingDate"),
     )
@@ -99,8 +99,10 @@ def failure_summary_from_verdicts(verdicts: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("recovered"), 1)).cast("bigint").alias("lost_days")
     )
     counts = v.groupBy("endpoint", "month", "outcome").agg(F.count(F.lit(1)).alias("fetches"))
-    return counts.join(lost, ["endpoint", "month"], "left").select(
-        "endpoint", "month", "outcome", "fetches", "lost_days"
+    # The master's fetches have no request date, hence a null month: match it null-safely.
+    cond = (counts["endpoint"] == lost["endpoint"]) & counts["month"].eqNullSafe(lost["month"])
+    return counts.join(lost, cond, "left").select(
+        counts["endpoint"], counts["month"], "outcome", "fetches", "lost_days"
     )
 
 

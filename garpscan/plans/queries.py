@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from garpscan import schemas
 
-from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, Criteria
+from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, DEFAULT_LANDED_AS_OF, Criteria
 
 __all__ = ["DEFAULT_AS_OF", "ALL"]
 from garpscan.operators.names import company_names as _company_names
@@ -118,9 +118,6 @@ ALL = {
 
 # --- landed API pages -------------------------------------------------------
 
-LANDED_AS_OF = dt.date(2025, 2, 14)
-
-
 def unpack_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed page's records, whatever the fetch's outcome."""
     return pages.unpack_pages(Tables(spark, data_dir).api_responses)
@@ -183,7 +180,7 @@ def union_disclosure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.union_disclosure_sources(t.fin_summary, landing.disclosure_records(t.api_responses))
 
 
-def screen_from_landed_pages(spark: SparkSession, data_dir: str, as_of: dt.date = LANDED_AS_OF,
+def screen_from_landed_pages(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_LANDED_AS_OF,
                              criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
     """The whole screen from raw landed pages: accept, unpack, screen."""
     fins, bars, master = landing.landed_inputs(Tables(spark, data_dir).api_responses)

@@ -6,8 +6,9 @@ placeholders, expanded here:
 
 * ``{as_of}`` -- the screen date, ``yyyy-MM-dd``;
 * ``{num}`` -- the number-parsing pattern (RE2 syntax, case folded by hand);
-* ``{screen_metrics}`` / ``{backtest_metrics}`` -- shared common table
-  expressions of one screen, or of every run in ``screen_runs``;
+* ``{screen_metrics}`` / ``{backtest_metrics}`` / ``{page_verdicts}`` --
+  shared common table expressions of one screen, of every run in
+  ``screen_runs``, or of the landed pages' fetch verdicts;
 * ``{now_sales}`` / ``{now_op}`` -- current-window columns compared for growth;
 * ``{parse:X}`` -- column X parsed by the number rule, named X;
 * ``{div:N:D}`` -- the screen's division: ±inf by the sign of N when D is 0,
@@ -20,11 +21,11 @@ import datetime as dt
 import re
 from pathlib import Path
 
-from garpscan.config import DEFAULT_AS_OF
+from garpscan.config import DEFAULT_AS_OF, DEFAULT_LANDED_AS_OF
 
 _DIR = Path(__file__).parent
 # Files holding shared common table expressions rather than whole statements.
-_FRAGMENTS = ("screen_metrics", "backtest_metrics")
+_FRAGMENTS = ("screen_metrics", "backtest_metrics", "page_verdicts")
 
 # The number rule of garpscan.functions.numbers.NUMBER_PATTERN, spelled for RE2
 # without the (?i) flag so that '\d' and '\s' keep their ASCII meaning.
@@ -46,8 +47,16 @@ def _division(match: re.Match) -> str:
     )
 
 
-def reference_sql(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
-    """The DuckDB statement of query ``name`` with its placeholders expanded."""
+# Queries whose table-level entry point uses another default as_of.
+_DEFAULT_AS_OF = {"screen_from_landed_pages": DEFAULT_LANDED_AS_OF}
+
+
+def reference_sql(name: str, as_of: dt.date | None = None) -> str:
+    """The DuckDB statement of query ``name`` with its placeholders expanded.
+
+    ``as_of`` defaults to the one the query's table-level entry point uses.
+    """
+    as_of = as_of or _DEFAULT_AS_OF.get(name, DEFAULT_AS_OF)
     text = (_DIR / f"{name}.sql").read_text(encoding="utf-8")
     for fragment in _FRAGMENTS:
         if "{" + fragment + "}" in text:

@@ -96,16 +96,22 @@ def judge_flags(flags: DataFrame) -> DataFrame:
         F.max("http_error").alias("any_http_error"),
         F.max("bad_json").alias("any_bad_json"),
         F.min("page_no").alias("first_page"),
-        F.max("page_no").alias("last_page"),
         F.count_distinct("page_no").alias("distinct_pages"),
-        F.max_by(F.col("has_list") & F.col("has_more"), F.col("page_no")).alias("last_continues"),
+        # The last page and whether it points to a next one.  If a page number
+        # was landed twice, any copy that continues makes the chain unfinished
+        # (the struct maximum orders true after false), so ties never decide
+        # arbitrarily.
+        F.max(F.struct(
+            F.col("page_no"), (F.col("has_list") & F.col("has_more")).alias("continues")
+        )).alias("last"),
     )
-    gap = ~((F.col("first_page") == 1) & (F.col("last_page") == F.col("distinct_pages")))
+    last_page, last_continues = F.col("last")["page_no"], F.col("last")["continues"]
+    gap = ~((F.col("first_page") == 1) & (last_page == F.col("distinct_pages")))
     reason = (
         F.when(F.col("any_http_error"), F.lit("http_error"))
         .when(F.col("any_bad_json"), F.lit("bad_json"))
         .when(gap, F.lit("page_gap"))
-        .when(F.col("last_continues"), F.lit("unfinished"))
+        .when(last_continues, F.lit("unfinished"))
     )
     judged = per_fetch.withColumn("reason", reason).withColumn("complete", F.col("reason").isNull())
     best = F.max(F.when(F.col("complete"), F.col("attempt"))).over(Window.partitionBy(*DAY_KEYS))
@@ -130,25 +136,39 @@ def select_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def unpack_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per element of each page's list: ``pos`` (0-based) and ``item`` (variant)."""
+    """One row per element of each page's list: ``pos`` (0-based) and ``record`` (JSON text).
+
+    ``record`` keeps the element's keys in delivered order, written compactly:
+    the list is taken as raw text and split into its elements' texts.
+    """
     p = parse_pages(pages)
+    raw_list = F.from_json("body", "map<string,string>")[F.col("list_key")]
     return p.select(
         "response_id", "endpoint", "request_date", "attempt", "page_no", *keep,
-        F.posexplode("items").alias("pos", "item"),
-    )
+        F.posexplode(F.from_json(raw_list, "array<string>")).alias("pos", "record"),
+    ).withColumn("pos", F.col("pos").cast("int"))
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
-    """Every landed page's records, whatever the fetch's outcome; ``record`` is JSON text."""
+    """Every landed page's records, whatever the fetch's outcome."""
     return unpack_records(pages).select(
-        "response_id", "endpoint", "request_date", "attempt", "page_no",
-        F.col("pos").cast("int").alias("pos"), F.to_json("item").alias("record"),
+        "response_id", "endpoint", "request_date", "attempt", "page_no", "pos", "record"
     )
 
 
+def with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Parse ``record`` into text fields: strings unchanged, numbers as written, null as null.
+
+    An absent field is null.  Fields are read with a declared all-text
+    schema, so a close delivered as the JSON number ``1234.5`` gives '1234.5'.
+    """
+    schema = ", ".join(f"`{f}` string" for f in fields)
+    return records.withColumn("rec", F.from_json("record", f"struct<{schema}>"))
+
+
 def record_field(name: str) -> Column:
-    """A record field as text: strings unchanged, JSON numbers as written, null as null."""
-    return F.try_variant_get(F.col("item"), f"$.{name}", "string")
+    """A field of the parsed record (see ``with_fields``)."""
+    return F.col("rec")[name]
 
 
 def iso_date(text: Column) -> Column:
@@ -156,11 +176,13 @@ def iso_date(text: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
-def accepted_records(pages: DataFrame, endpoint: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Records of the accepted fetch of every day of one endpoint."""
+def accepted_records(
+    pages: DataFrame, endpoint: str, fields: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Records of the accepted fetch of every day of one endpoint, with parsed ``fields``."""
     ep = pages.where(F.col("endpoint") == endpoint)
     verdicts = judge_fetches(ep)
-    return unpack_records(select_pages(ep, accepted_fetches(verdicts)), keep)
+    return with_fields(unpack_records(select_pages(ep, accepted_fetches(verdicts)), keep), fields)
 
 
 def batch_counts(pages: DataFrame) -> DataFrame:
