@@ -31,6 +31,16 @@ def landed_batch_counts(pages: DataFrame) -> DataFrame:
 def disclosure_records(pages: DataFrame) -> DataFrame:
     """Accepted ``/fins/summary`` records with every field as delivered text."""
     recs = pg.accepted_records(pages, pg.FINS_ENDPOINT, schemas.DISCLOSURE_RECORD_FIELDS)
+    return _disclosure_columns(recs)
+
+
+def disclosure_records_of(pages: DataFrame) -> DataFrame:
+    """``/fins/summary`` records of the given pages, whatever their fetch's verdict."""
+    ep = pages.where(F.col("endpoint") == pg.FINS_ENDPOINT)
+    return _disclosure_columns(pg.with_fields(pg.unpack_records(ep), schemas.DISCLOSURE_RECORD_FIELDS))
+
+
+def _disclosure_columns(recs: DataFrame) -> DataFrame:
     return recs.select(
         "response_id", "request_date", "attempt", "page_no", "pos",
         pg.record_field("Code").alias("Code"),
@@ -42,6 +52,16 @@ def disclosure_records(pages: DataFrame) -> DataFrame:
 def bar_records(pages: DataFrame) -> DataFrame:
     """Accepted ``/equities/bars/daily`` records; ``Date`` comes from the record itself."""
     recs = pg.accepted_records(pages, pg.BARS_ENDPOINT, schemas.BAR_RECORD_FIELDS, keep=("fetched_at",))
+    return _bar_columns(recs)
+
+
+def bar_records_of(pages: DataFrame) -> DataFrame:
+    """``/equities/bars/daily`` records of the given pages, whatever their fetch's verdict."""
+    ep = pages.where(F.col("endpoint") == pg.BARS_ENDPOINT)
+    return _bar_columns(pg.with_fields(pg.unpack_records(ep, keep=("fetched_at",)), schemas.BAR_RECORD_FIELDS))
+
+
+def _bar_columns(recs: DataFrame) -> DataFrame:
     return recs.select(
         "response_id", "request_date", "attempt", "page_no", "pos",
         "fetched_at",
@@ -57,17 +77,27 @@ def master_records(pages: DataFrame) -> DataFrame:
     an empty master would silently blank every company name.
     """
     recs = pg.accepted_records(pages, pg.MASTER_ENDPOINT, schemas.MASTER_RECORD_FIELDS)
-    out = recs.select(
-        "attempt", "page_no", "pos",
-        *[pg.record_field(f).alias(f) for f in schemas.MASTER_RECORD_FIELDS if f != "ListingDate"],
-        pg.iso_date(pg.record_field("ListingDate")).alias("ListingDate"),
-    )
+    out = _master_columns(recs)
     verdicts = pg.judge_fetches(pages.where(F.col("endpoint") == pg.MASTER_ENDPOINT))
     if verdicts.where("accepted").isEmpty():
         raise EmptyInputError("company master", "no complete /listed/info fetch")
     return out
 
 
+def master_records_of(pages: DataFrame) -> DataFrame:
+    """``/listed/info`` records of the given pages, whatever their fetch's verdict."""
+    ep = pages.where(F.col("endpoint") == pg.MASTER_ENDPOINT)
+    return _master_columns(pg.with_fields(pg.unpack_records(ep), schemas.MASTER_RECORD_FIELDS))
+
+
+def _master_columns(recs: DataFrame) -> DataFrame:
+    return recs.select(
+        "attempt", "page_no", "pos",
+        *[pg.record_field(f).alias(f) for f in schemas.MASTER_RECORD_FIELDS if f != "ListingDate"],
+        pg.iso_date(pg.record_field("ListingDate")).alias("ListingDate"),
+    )
+
+
 def stale_pages(pages: DataFrame) -> DataFrame:
     """Accepted bar records whose own Date differs from the requested day, counted."""
     bars = bar_records(pages)

@@ -19,7 +19,7 @@ from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, DEFAULT_LANDED_AS_O
 
 __all__ = ["DEFAULT_AS_OF", "ALL"]
 from garpscan.operators.names import company_names as _company_names
-from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, models, report
+from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, models, point_in_time, report
 from garpscan.plans import screen as screen_plan
 from garpscan.sources import pages
 from garpscan.session import job_dir
@@ -546,3 +546,15 @@ ALL.update({
     "growth_persistence_model": growth_persistence_model,
     "screen_pass_model": screen_pass_model,
 })
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run replayed from the pages that had landed by its as_of."""
+    t = Tables(spark, data_dir)
+    matches, _ = point_in_time.point_in_time_backtest(t.api_responses, t.screen_runs)
+    return matches
+
+
+ALL.update({
+    "point_in_time_backtest": point_in_time_backtest,
+})

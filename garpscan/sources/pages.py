@@ -67,9 +67,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def page_flags(pages: DataFrame) -> DataFrame:
     """Per page: the few flags a chain verdict needs (no body, no records)."""
-    p = parse_pages(pages.select(*FETCH_KEYS, "page_no", "status", "body"))
+    p = parse_pages(pages.select(*FETCH_KEYS, "page_no", "status", "body", "fetched_at"))
     return p.select(
-        *FETCH_KEYS, "page_no",
+        *FETCH_KEYS, "page_no", "fetched_at",
         (F.col("status") >= 400).alias("http_error"),
         (~F.coalesce(F.col("json_ok"), F.lit(False))).alias("bad_json"),
         F.col("items").isNotNull().alias("has_list"),
@@ -79,7 +79,9 @@ def page_flags(pages: DataFrame) -> DataFrame:
 
 
 def judge_fetches(pages: DataFrame) -> DataFrame:
-    """One row per fetch: ``pages``, ``records``, ``complete``, ``reason`` and ``accepted``.
+    """One row per fetch: ``pages``, ``records``, ``ready_at``, ``complete``, ``reason``, ``accepted``.
+
+    ``ready_at`` is when the fetch's last page landed.
 
     ``reason`` is null for a complete fetch, else the first failing check of
     'http_error', 'bad_json', 'page_gap', 'unfinished'.  ``accepted`` marks the
@@ -93,6 +95,7 @@ def judge_flags(flags: DataFrame) -> DataFrame:
     per_fetch = flags.groupBy(*FETCH_KEYS).agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("n_items").cast("bigint").alias("records"),
+        F.max("fetched_at").alias("ready_at"),
         F.max("http_error").alias("any_http_error"),
         F.max("bad_json").alias("any_bad_json"),
         F.min("page_no").alias("first_page"),
@@ -117,7 +120,7 @@ def judge_flags(flags: DataFrame) -> DataFrame:
     best = F.max(F.when(F.col("complete"), F.col("attempt"))).over(Window.partitionBy(*DAY_KEYS))
     return judged.withColumn(
         "accepted", F.coalesce(F.col("complete") & (F.col("attempt") == best), F.lit(False))
-    ).select(*FETCH_KEYS, "pages", "records", "complete", "reason", "accepted")
+    ).select(*FETCH_KEYS, "pages", "records", "ready_at", "complete", "reason", "accepted")
 
 
 def accepted_fetches(verdicts: DataFrame) -> DataFrame:
