@@ -11,6 +11,7 @@ placeholders, expanded here:
   ``screen_runs``, or of the landed pages' fetch verdicts;
 * ``{now_sales}`` / ``{now_op}`` -- current-window columns compared for growth;
 * ``{parse:X}`` -- column X parsed by the number rule, named X;
+* ``{entry}`` -- a screened company's two digest lines;
 * ``{div:N:D}`` -- the screen's division: ±inf by the sign of N when D is 0,
   null for 0/0, NaN or a null input.
 """
@@ -33,6 +34,14 @@ NUMBER_PATTERN_RE2 = (
     r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$"
 )
 
+# One company's two digest lines (Code, CompanyName and the six numbers in scope).
+_ENTRY = (
+    "Code || ' ' || coalesce(CompanyName, '') || ' ¥' || format('{:,.0f}', Price) || chr(10) "
+    "|| '  PER:' || format('{:.1f}', PER) || ' PBR:' || format('{:.2f}', PBR) "
+    "|| ' ROE:' || format('{:.1f}', ROE) || '% 売上成長:' || format('{:.1f}', Sales_growth) "
+    "|| '% 営業利益成長:' || format('{:.1f}', OP_growth) || '%'"
+)
+
 _DIV = re.compile(r"\{div:([^:{}]+):([^{}]+)\}")
 _PARSE = re.compile(r"\{parse:(\w+)\}")
 
@@ -66,6 +75,7 @@ def reference_sql(name: str, as_of: dt.date | None = None) -> str:
     forecast = name == "screen_forecast_growth"
     text = text.replace("{now_sales}", "FSales" if forecast else "Sales")
     text = text.replace("{now_op}", "FOP" if forecast else "OP")
+    text = text.replace("{entry}", _ENTRY)
     text = _DIV.sub(_division, text)
     text = _PARSE.sub(
         lambda m: f"CASE WHEN regexp_matches({m.group(1)}, '{{num}}') "
