@@ -62,3 +62,36 @@ def latest_non_null(
         clean = clean.where(F.col(k).isNotNull())
     daily = latest_per_day(clean, keys, cols, date_col, seq_col)
     return latest_over_days(daily, keys, cols, date_col)
+
+
+def latest_by_period(
+    df: DataFrame,
+    keys: Sequence[str],
+    cols: Sequence[str],
+    period_col: str,
+    periods: Sequence[str],
+    date_col: str = "DiscDate",
+    seq_col: str = "seq",
+) -> DataFrame:
+    """One row per ``keys`` holding every period's latest non-null values side by side.
+
+    Columns are ``<col>_<period>`` and ``last_date_<period>``.  A date belongs
+    to one period, so the first level (per key, period and day) is as in
+    ``latest_non_null`` and the second level picks, per period, the newest day
+    with a value through a conditional ordering.  Both periods therefore come
+    out of one scan and one shuffle, with no self-join.
+    """
+    keys = list(keys)
+    clean = df.where(F.col(date_col).isNotNull())
+    for k in keys:
+        clean = clean.where(F.col(k).isNotNull())
+    daily = latest_per_day(clean, [*keys, period_col], cols, date_col, seq_col)
+    aggs = []
+    for p in periods:
+        in_p = F.col(period_col) == p
+        aggs.append(F.max(F.when(in_p, F.col(date_col))).alias(f"last_date_{p}"))
+        aggs += [
+            F.max_by(F.col(c), F.when(in_p & F.col(c).isNotNull(), F.col(date_col))).alias(f"{c}_{p}")
+            for c in cols
+        ]
+    return daily.groupBy(*keys).agg(*aggs)

@@ -28,12 +28,13 @@ from garpscan.config import DEFAULT_WINDOWS, ScreenWindows
 from garpscan.functions.dates import is_weekday, window_bound_columns
 from garpscan.functions.numbers import parse_number
 from garpscan.functions.text import NO_MATCHES
-from garpscan.operators.latest import latest_over_days, latest_per_day
-from garpscan.operators.metrics import join_periods, run_predicate, with_metrics
+from garpscan.operators.latest import latest_per_day
+from garpscan.operators.metrics import run_predicate
 from garpscan.operators.names import join_names
 from garpscan.operators.snapshot import latest_close, market_days, snapshot_days_for
 from garpscan.operators.windows import NOW, PREV, date_span, run_days
 from garpscan.plans.report import digest
+from garpscan.plans.screen import metrics_from_periods
 
 # Rows of the run-day expansion above which it is joined by shuffle instead of
 # broadcast.  The expansion has at most ~90 rows per distinct as_of.
@@ -101,7 +102,11 @@ class RunSet:
         return out.withColumn("ok", ok)
 
     def latest(self) -> DataFrame:
-        """Per ``(as_of, kind, Code)``: latest non-null measures of each window."""
+        """Per ``(as_of, Code)``: latest non-null measures of both windows side by side.
+
+        Columns ``<measure>_now`` / ``<measure>_prev`` and ``last_date_now`` /
+        ``last_date_prev``, as in ``latest_by_period``.
+        """
         now_sales, now_op = self.growth_from
         measures = list(dict.fromkeys(("Sales", "OP", "EPS", "BPS", now_sales, now_op)))
         rows = self._in_span(
@@ -111,7 +116,13 @@ class RunSet:
         daily = latest_per_day(rows, ["Code"], measures)
         d = self.days.where(F.col("kind") != "bars")
         expanded = daily.join(d, daily["DiscDate"] == d["day"]).drop("day")
-        return latest_over_days(expanded, ["as_of", "kind", "Code"], measures)
+        aggs = []
+        for p in (NOW, PREV):
+            in_p = F.col("kind") == p
+            aggs.append(F.max(F.when(in_p, F.col("DiscDate"))).alias(f"last_date_{p}"))
+            aggs += [F.max_by(F.col(m), F.when(in_p & F.col(m).isNotNull(), F.col("DiscDate"))).alias(f"{m}_{p}")
+                     for m in measures]
+        return expanded.groupBy("as_of", "Code").agg(*aggs)
 
     def prices(self) -> DataFrame:
         """Per ``(as_of, Code)``: the close on that as_of's snapshot day."""
@@ -128,15 +139,10 @@ class RunSet:
 
     def metrics(self) -> DataFrame:
         """Per ``(as_of, Code)`` with a current filing: all metrics, no limits."""
-        now_sales, now_op = self.growth_from
-        latest = self.latest()
-        now = latest.where(F.col("kind") == NOW).select(
-            "as_of", "Code", "EPS", "BPS", F.col(now_sales).alias("Sales"), F.col(now_op).alias("OP")
+        values = self.latest().join(self.prices(), ["as_of", "Code"], "left")
+        return metrics_from_periods(values, ["as_of", "Code"], self.growth_from).select(
+            "as_of", "snapshot_date", *schemas.METRIC_COLUMNS
         )
-        prev = latest.where(F.col("kind") == PREV).select("as_of", "Code", "Sales", "OP")
-        df = join_periods(now, prev, ("as_of", "Code"))
-        df = df.join(self.prices(), ["as_of", "Code"], "left")
-        return with_metrics(df).select("as_of", "snapshot_date", *schemas.METRIC_COLUMNS)
 
 
 def backtest(
@@ -153,7 +159,12 @@ def backtest(
     ``snapshot_date`` and the screen's columns; ``skipped`` lists runs whose
     current window, prior window or snapshot is empty, with their counts.
     """
-    rs = RunSet(fin, bars, runs, windows, growth_from)
+    return backtest_runset(RunSet(fin, bars, runs, windows, growth_from), master)
+
+
+def backtest_runset(rs: RunSet, master: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``backtest`` over an existing ``RunSet`` (so other outputs can share it)."""
+    runs = rs.runs
     inputs = rs.inputs()
     ok_runs = inputs.where("ok").select("run_id", "as_of")
     limits = runs.select("run_id", "per_max", "pbr_max", "roe_min", "sales_growth_min", "op_growth_min")

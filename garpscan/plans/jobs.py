@@ -89,7 +89,7 @@ def backtest_to(
     if not todo.isEmpty():
         rs = bt.RunSet(fin, bars, todo, windows)
         inputs = rs.inputs().checkpoint()
-        matches, skipped = bt.backtest(fin, bars, master, todo, windows)
+        matches, skipped = bt.backtest_runset(rs, master)
         (matches.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("run_id").parquet(results))
         skipped.write.mode("append").parquet(os.path.join(out_dir, "skipped"))

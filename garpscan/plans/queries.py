@@ -344,14 +344,14 @@ def backtest_screen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def digest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest each run would have sent."""
     t, rs = _runset(spark, data_dir)
-    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
+    matches, _ = backtest.backtest_runset(rs, t.listed_info)
     return backtest.digests(matches, rs.inputs())
 
 
 def backtest_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches per run, and whether the run had its inputs."""
     t, rs = _runset(spark, data_dir)
-    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
+    matches, _ = backtest.backtest_runset(rs, t.listed_info)
     return backtest.match_counts(matches, t.screen_runs, rs.inputs())
 
 
@@ -379,7 +379,7 @@ ALL.update({
 
 def _default_backtest(spark: SparkSession, data_dir: str):
     t, rs = _runset(spark, data_dir)
-    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
+    matches, _ = backtest.backtest_runset(rs, t.listed_info)
     ordered = analytics.default_runs_that_ran(t.screen_runs, rs.inputs())
     return t, rs, matches, ordered
 

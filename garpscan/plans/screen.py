@@ -21,8 +21,8 @@ from garpscan.config import DEFAULT_CRITERIA, DEFAULT_WINDOWS, Criteria, ScreenW
 from garpscan.functions.dates import is_weekday
 from garpscan.functions.numbers import growth_pct, parse_number
 from garpscan.operators.errors import EmptyInputError
-from garpscan.operators.latest import latest_non_null
-from garpscan.operators.metrics import criteria_predicate, join_periods, with_metrics
+from garpscan.operators.latest import latest_by_period, latest_non_null
+from garpscan.operators.metrics import criteria_predicate, with_metrics
 from garpscan.operators.names import join_names
 from garpscan.operators.snapshot import prices_on, snapshot_day
 from garpscan.operators.windows import NOW, PREV, disclosure_window
@@ -99,6 +99,31 @@ def latest_filed_values(
     return latest_non_null(parsed, ["period", "Code"], list(measures))
 
 
+def period_values(
+    fin: DataFrame,
+    as_of: dt.date | str,
+    windows: ScreenWindows = DEFAULT_WINDOWS,
+    measures: tuple[str, ...] = schemas.SCREEN_MEASURES,
+) -> DataFrame:
+    """Per Code: ``<measure>_now``, ``<measure>_prev`` and ``last_date_now`` / ``_prev``."""
+    w = disclosure_window(fin.select("Code", "DiscDate", "seq", *measures), as_of, windows)
+    parsed = w.select("period", "Code", "DiscDate", "seq",
+                      *[parse_number(m).alias(m) for m in measures])
+    return latest_by_period(parsed, ["Code"], list(measures), "period", [NOW, PREV])
+
+
+def metrics_from_periods(values: DataFrame, keys: list[str], growth_from: tuple[str, str]) -> DataFrame:
+    """Company metrics from side-by-side period values (companies with a current filing only)."""
+    now_sales, now_op = growth_from
+    base = values.where(F.col(f"last_date_{NOW}").isNotNull()).select(
+        *keys, *([c for c in ("Price", "snapshot_date") if c in values.columns]),
+        F.col(f"EPS_{NOW}").alias("EPS"), F.col(f"BPS_{NOW}").alias("BPS"),
+        F.col(f"{now_sales}_{NOW}").alias("Sales_now"), F.col(f"Sales_{PREV}").alias("Sales_prev"),
+        F.col(f"{now_op}_{NOW}").alias("OP_now"), F.col(f"OP_{PREV}").alias("OP_prev"),
+    )
+    return with_metrics(base)
+
+
 def company_metrics(
     fin: DataFrame,
     bars: DataFrame,
@@ -116,20 +141,13 @@ def company_metrics(
     as_of = as_date(as_of)
     if snapshot_date is None:
         snapshot_date = snapshot_day(bars, as_of, windows)
-    now_sales, now_op = growth_from
-    measures = tuple(dict.fromkeys(("Sales", "OP", "EPS", "BPS", now_sales, now_op)))
-    latest = latest_filed_values(fin, as_of, windows, measures)
-    now = latest.where(F.col("period") == NOW).select(
-        "Code", "EPS", "BPS", F.col(now_sales).alias("Sales"), F.col(now_op).alias("OP")
-    )
-    prev = latest.where(F.col("period") == PREV).select("Code", "Sales", "OP")
-    df = join_periods(now, prev)
+    measures = tuple(dict.fromkeys(("Sales", "OP", "EPS", "BPS", *growth_from)))
+    values = period_values(fin, as_of, windows, measures)
     if snapshot_date is not None:
-        prices = prices_on(bars, snapshot_date).select("Code", "Price")
-        df = df.join(prices, "Code", "left")
+        values = values.join(prices_on(bars, snapshot_date).select("Code", "Price"), "Code", "left")
     else:
-        df = df.withColumn("Price", F.lit(None).cast("double"))
-    return with_metrics(df).select(*schemas.METRIC_COLUMNS)
+        values = values.withColumn("Price", F.lit(None).cast("double"))
+    return metrics_from_periods(values, ["Code"], growth_from).select(*schemas.METRIC_COLUMNS)
 
 
 def screen(
@@ -173,12 +191,12 @@ def yoy_growth(
     fin: DataFrame, as_of: dt.date | str, windows: ScreenWindows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Year-on-year growth of sales and operating profit per current-window company."""
-    latest = latest_filed_values(fin, as_of, windows, ("Sales", "OP"))
-    now = latest.where(F.col("period") == NOW).select(
-        "Code", F.col("Sales").alias("Sales_now"), F.col("OP").alias("OP_now"))
-    prev = latest.where(F.col("period") == PREV).select(
-        "Code", F.col("Sales").alias("Sales_prev"), F.col("OP").alias("OP_prev"))
-    return now.join(prev, "Code", "left").select(
+    v = period_values(fin, as_of, windows, ("Sales", "OP")).where(F.col(f"last_date_{NOW}").isNotNull())
+    return v.select(
+        "Code",
+        F.col(f"Sales_{NOW}").alias("Sales_now"), F.col(f"Sales_{PREV}").alias("Sales_prev"),
+        F.col(f"OP_{NOW}").alias("OP_now"), F.col(f"OP_{PREV}").alias("OP_prev"),
+    ).select(
         "Code", "Sales_now", "Sales_prev", "OP_now", "OP_prev",
         growth_pct("Sales_now", "Sales_prev").alias("Sales_growth"),
         growth_pct("OP_now", "OP_prev").alias("OP_growth"),
