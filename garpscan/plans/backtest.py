@@ -35,6 +35,7 @@ from garpscan.operators.snapshot import latest_close, market_days, snapshot_days
 from garpscan.operators.windows import NOW, PREV, date_span, run_days
 from garpscan.plans.report import digest
 from garpscan.plans.screen import metrics_from_periods
+from garpscan.session import ensure_checkpoint_dir
 
 # Rows of the run-day expansion above which it is joined by shuffle instead of
 # broadcast.  The expansion has at most ~90 rows per distinct as_of.
@@ -64,9 +65,14 @@ class RunSet:
         first = bounds["lo"] or dt.date(1970, 1, 1)
         last = bounds["hi"] or first
         self.span = date_span([first, last], windows)
-        days = run_days(runs, windows)
+        # The run-day expansion feeds several branches; keep it cached instead
+        # of re-deriving it from the runs table in every branch (it is cheap
+        # to rebuild if an executor holding it is lost).
+        ensure_checkpoint_dir(runs.sparkSession)
+        days = run_days(runs, windows).cache()
         n_rows = int(bounds["n"]) * (2 * windows.window_days + windows.price_days)
         self.days = F.broadcast(days) if n_rows <= BROADCAST_RUN_DAYS else days
+        self._snapshots: DataFrame | None = None
 
     def _in_span(self, df: DataFrame, col: str) -> DataFrame:
         lo, hi = self.span
@@ -83,8 +89,15 @@ class RunSet:
         )
 
     def snapshots(self) -> DataFrame:
-        """Per ``as_of``: ``snapshot_date`` and ``snapshot_rows`` (runs without one are absent)."""
-        return snapshot_days_for(self.days, market_days(self._in_span(self.bars.select("Date"), "Date")))
+        """Per ``as_of``: ``snapshot_date`` and ``snapshot_rows`` (runs without one are absent).
+
+        One row per as_of, computed once and checkpointed: both the input
+        checks and the prices read it.
+        """
+        if self._snapshots is None:
+            days = market_days(self._in_span(self.bars.select("Date"), "Date"))
+            self._snapshots = snapshot_days_for(self.days, days).checkpoint()
+        return self._snapshots
 
     def inputs(self) -> DataFrame:
         """Per run: window row counts, snapshot, and whether all three inputs have rows."""
