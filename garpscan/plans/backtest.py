@@ -60,7 +60,8 @@ class RunSet:
         self.fin, self.bars, self.runs, self.windows = fin, bars, runs, windows
         self.growth_from = growth_from
         bounds = runs.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi"),
-                          F.count_distinct("as_of").alias("n")).first()
+                          F.count_distinct("as_of").alias("n"), F.count(F.lit(1)).alias("runs")).first()
+        self.run_count = int(bounds["runs"])
         self.empty = bounds["n"] == 0
         first = bounds["lo"] or dt.date(1970, 1, 1)
         last = bounds["hi"] or first
@@ -181,8 +182,10 @@ def backtest_runset(rs: RunSet, master: DataFrame) -> tuple[DataFrame, DataFrame
     inputs = rs.inputs()
     ok_runs = inputs.where("ok").select("run_id", "as_of")
     limits = runs.select("run_id", "per_max", "pbr_max", "roe_min", "sales_growth_min", "op_growth_min")
-    # The runs table is one row per screening request: small and bounded.
-    run_rows = F.broadcast(ok_runs.join(limits, "run_id"))
+    # One row per screening request, counted when the run set was built.
+    run_rows = ok_runs.join(limits, "run_id")
+    if rs.run_count <= BROADCAST_RUN_DAYS:
+        run_rows = F.broadcast(run_rows)
     passing = rs.metrics().join(run_rows, "as_of").where(run_predicate())
     named = join_names(passing, master)
     matches = named.select("run_id", "snapshot_date", *schemas.RESULT_COLUMNS)

@@ -203,5 +203,6 @@ def rejected_pages(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
         *[F.col(k).alias(f"_r_{k}") for k in FETCH_KEYS],
         F.coalesce(F.col("reason"), F.lit("superseded")).alias("reason"),
     )
-    r = F.broadcast(r)
+    # One row per rejected fetch: usually small, but attempts are not bounded,
+    # so the join strategy is left to the planner and AQE.
     return pages.join(r, _matches(pages, r, "_r_"), "inner").drop(*[f"_r_{k}" for k in FETCH_KEYS])
