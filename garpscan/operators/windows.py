@@ -72,3 +72,8 @@ def date_span(runs_local: list[dt.date], windows: ScreenWindows = DEFAULT_WINDOW
     lo = min(windows.bounds(a)["prev_from"] for a in runs_local)
     hi = max(windows.bounds(a)["bars_to"] for a in runs_local)
     return lo, hi
+
+
+def weekdays_only(df: DataFrame, date_col: str) -> DataFrame:
+    """Drop rows dated on Saturdays or Sundays (there is no holiday calendar)."""
+    return df.where(is_weekday(date_col))

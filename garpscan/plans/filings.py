@@ -12,7 +12,7 @@ from garpscan.config import DEFAULT_WINDOWS, ScreenWindows
 from garpscan.functions.numbers import parse_number
 from garpscan.operators.errors import EmptyInputError
 from garpscan.operators.snapshot import prices_on, snapshot_day
-from garpscan.operators.windows import NOW, disclosure_window
+from garpscan.operators.windows import NOW, disclosure_window, weekdays_only
 from garpscan.plans.screen import latest_filed_values
 
 
@@ -42,3 +42,8 @@ def price_snapshot(bars: DataFrame, as_of: dt.date | str, windows: ScreenWindows
     if day is None:
         raise EmptyInputError("price snapshot", f"no weekday with bars for as_of={as_of}")
     return prices_on(bars, day)
+
+
+def weekday_filings(fin: DataFrame) -> DataFrame:
+    """Filings dated Monday to Friday (the only ones a screen reads)."""
+    return weekdays_only(fin.where(F.col("DiscDate").isNotNull()), "DiscDate")

@@ -17,6 +17,7 @@ from garpscan.plans.report import digest
 from garpscan.plans.screen import inspect_inputs, screen
 from garpscan.session import ensure_checkpoint_dir
 from garpscan.sources import pages as pg
+from garpscan.sources.sinks import write_results, write_text
 from garpscan.streaming.jobs import PageLanding
 from garpscan.streaming.runner import path_exists
 
@@ -46,8 +47,7 @@ def weekday_run(
     result_path = os.path.join(out_dir, "results", key)
     screen(fin, bars, master, as_of, criteria, windows).coalesce(1).write.mode("overwrite").parquet(result_path)
     result = spark.read.parquet(result_path).select(*schemas.RESULT_COLUMNS)
-    digest(result).select("body").coalesce(1).write.mode("overwrite").text(
-        os.path.join(out_dir, "digest", key))
+    write_text(digest(result), os.path.join(out_dir, "digest", key))
     w = disclosure_window(fin.select("Code", "DiscDate"), as_of, windows)
     now, prev = F.col("period") == NOW, F.col("period") == PREV
     counts = w.agg(
@@ -143,3 +143,41 @@ def merge_landed_days(
             "append").parquet(progress)
     no_pages = spark.createDataFrame([], schemas.API_RESPONSES)
     return landing.table(pg.BARS_ENDPOINT, landing_plan.bar_records(no_pages))
+
+
+def metrics_history_to(
+    fin: DataFrame,
+    bars: DataFrame,
+    runs: DataFrame,
+    out_dir: str,
+    windows: ScreenWindows = DEFAULT_WINDOWS,
+) -> DataFrame:
+    """Write unfiltered company metrics per run, partitioned by ``as_of``; a restart skips finished runs.
+
+    Runs whose current window or snapshot is empty are recorded as finished
+    without rows.  A run's rows are written (its as_of partition replaced)
+    before the run is recorded in ``done``.
+    """
+    spark = fin.sparkSession
+    results, done_path = os.path.join(out_dir, "metrics"), os.path.join(out_dir, "done")
+    todo = runs
+    if path_exists(spark, done_path):
+        todo = runs.join(spark.read.parquet(done_path).select("run_id"), "run_id", "left_anti")
+    if not todo.isEmpty():
+        rs = bt.RunSet(fin, bars, todo, windows)
+        inputs = rs.inputs().checkpoint()
+        ran = inputs.where((F.col("now_rows") > 0) & (F.col("snapshot_rows") > 0)).select("run_id", "as_of")
+        # Runs sharing an as_of share its partition: rewrite it with every run of that date,
+        # finished before or now.
+        rows = ran.join(rs.metrics(), "as_of").select("run_id", "as_of", *schemas.METRIC_COLUMNS)
+        if path_exists(spark, results):
+            dates = ran.select("as_of").distinct()
+            kept = spark.read.parquet(results).join(dates, "as_of", "left_semi").join(
+                ran.select("run_id"), "run_id", "left_anti").select(*rows.columns)
+            rows = rows.unionByName(kept).checkpoint()
+        write_results(rows.repartition("as_of"), results, partition_by=["as_of"])
+        inputs.select("run_id").write.mode("append").parquet(done_path)
+    if not path_exists(spark, results):
+        cols = ", ".join(f"{c} {'string' if c == 'Code' else 'double'}" for c in schemas.METRIC_COLUMNS)
+        return spark.createDataFrame([], f"run_id bigint, as_of date, {cols}")
+    return spark.read.parquet(results).select("run_id", "as_of", *schemas.METRIC_COLUMNS)

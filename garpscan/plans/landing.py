@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from garpscan import schemas
 from garpscan.config import DEFAULT_WINDOWS, ScreenWindows
 from garpscan.functions.dates import month_start
-from garpscan.operators.errors import EmptyInputError
+from garpscan.operators.checks import require_rows, union_batches
 from garpscan.operators.windows import run_days
 from garpscan.session import ensure_checkpoint_dir
 from garpscan.sources import pages as pg
+from garpscan.sources.sinks import write_results
 
 DISCLOSURE_TEXT_FIELDS = tuple(f for f in schemas.DISCLOSURE_RECORD_FIELDS if f != "DiscDate")
 
@@ -79,8 +80,7 @@ def master_records(pages: DataFrame) -> DataFrame:
     recs = pg.accepted_records(pages, pg.MASTER_ENDPOINT, schemas.MASTER_RECORD_FIELDS)
     out = _master_columns(recs)
     verdicts = pg.judge_fetches(pages.where(F.col("endpoint") == pg.MASTER_ENDPOINT))
-    if verdicts.where("accepted").isEmpty():
-        raise EmptyInputError("company master", "no complete /listed/info fetch")
+    require_rows(verdicts.where("accepted"), "company master", "no complete /listed/info fetch")
     return out
 
 
@@ -157,7 +157,7 @@ def union_disclosure_sources(fin: DataFrame, landed: DataFrame) -> DataFrame:
     )
     table = fin.withColumn("source", F.lit("table"))
     paged = landed.withColumn("source", F.lit("pages"))
-    return table.unionByName(paged, allowMissingColumns=True).select(*cols)
+    return union_batches(fin.sparkSession, [table, paged]).select(*cols)
 
 
 def landed_inputs(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -180,13 +180,7 @@ def landed_inputs(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "request_date") -> None:
     """Write (or rewrite) a table partitioned by day; rerunning replaces the same days."""
-    (
-        df.repartition(day_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    write_results(df.repartition(day_col), path, partition_by=[day_col])
 
 
 def land_pages(pages: DataFrame, endpoint: str, out_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "garpscan", cores: str = "*") -> SparkSession:
-    """A local session with the settings the plans are tuned for (AQE on, UTC)."""
+def local_session(app: str = "garpscan", master: str = "local[*]") -> SparkSession:
+    """A session with the settings the plans are tuned for (AQE and skew joins on, UTC)."""
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -60,3 +60,12 @@ def test_curated_filings_quarantine_null_codes(spark, odd_dir, scratch_dir):
     assert typed.count() + quarantine.count() == raw.select("seq").distinct().count()
     assert typed.where("Code IS NULL").count() == 0
     assert typed.select("seq").distinct().count() == typed.count()
+
+
+def test_metrics_history_restart(spark, sf001, scratch_dir):
+    t = Tables(spark, sf001)
+    some = t.screen_runs.where("run_id % 3 = 0")
+    jobs.metrics_history_to(t.fin_summary, t.daily_bars, some, scratch_dir)
+    full = jobs.metrics_history_to(t.fin_summary, t.daily_bars, t.screen_runs, scratch_dir)
+    _same(q.metrics_history(spark, sf001), full)
+    assert full.count() == jobs.metrics_history_to(t.fin_summary, t.daily_bars, t.screen_runs, scratch_dir).count()
