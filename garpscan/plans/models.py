@@ -39,10 +39,13 @@ def peer_clusters(metrics: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     schema = "Code string, cluster int, " + ", ".join(f"{c} double" for c in PEER_FEATURES)
     if n == 0:
         return rows.sparkSession.createDataFrame([], schema)
+    if min(k, n) < 2:
+        # One company (or k = 1) forms a single cluster; k-means needs k >= 2.
+        return rows.select("Code", F.lit(0).alias("cluster"), *PEER_FEATURES)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(PEER_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster"),
+        KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
     model = pipeline.fit(rows)
     return model.transform(rows).select("Code", F.col("cluster").cast("int"), *PEER_FEATURES)
