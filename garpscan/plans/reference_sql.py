@@ -56,6 +56,17 @@ def _division(match: re.Match) -> str:
     )
 
 
+# Queries that must end in exactly another query's rows: streaming and
+# incremental versions, and the weekday job.
+SAME_ROWS_AS = {
+    "stream_curated_bars": "curate_daily_bars",
+    "stream_land_pages": "land_disclosure_pages",
+    "stream_fetch_monitor": "fetch_failure_summary",
+    "stream_screen_on_arrival": "screen",
+    "merge_landed_days": "land_bar_pages",
+    "screen_weekday_run": "screen",
+}
+
 # Queries whose table-level entry point uses another default as_of.
 _DEFAULT_AS_OF = {"screen_from_landed_pages": DEFAULT_LANDED_AS_OF}
 
@@ -66,6 +77,7 @@ def reference_sql(name: str, as_of: dt.date | None = None) -> str:
     ``as_of`` defaults to the one the query's table-level entry point uses.
     """
     as_of = as_of or _DEFAULT_AS_OF.get(name, DEFAULT_AS_OF)
+    name = SAME_ROWS_AS.get(name, name)
     text = (_DIR / f"{name}.sql").read_text(encoding="utf-8")
     for fragment in _FRAGMENTS:
         if "{" + fragment + "}" in text:
@@ -88,4 +100,5 @@ def reference_sql(name: str, as_of: dt.date | None = None) -> str:
 
 def available() -> list[str]:
     """Names of every query that has a reference statement."""
-    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem not in _FRAGMENTS)
+    files = {p.stem for p in _DIR.glob("*.sql") if p.stem not in _FRAGMENTS}
+    return sorted(files | set(SAME_ROWS_AS))
