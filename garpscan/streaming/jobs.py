@@ -16,6 +16,7 @@ from garpscan.plans import audits, landing
 from garpscan.plans import screen as screen_plan
 from garpscan.session import ensure_checkpoint_dir
 from garpscan.sources import pages as pg
+from garpscan.sources.sinks import write_results
 from garpscan.streaming.runner import file_stream, path_exists, run_available
 
 
@@ -110,6 +111,15 @@ def stream_curated_bars(spark: SparkSession, source: str, work: str) -> DataFram
 # --- landed pages ------------------------------------------------------------
 
 
+def _endpoint_key_text(endpoint: str | None) -> str:
+    return "".join(ch if ch.isalnum() else "_" for ch in (endpoint or ""))
+
+
+def _endpoint_key(endpoint):
+    """A partition-safe spelling of an endpoint path ('/fins/summary' -> '_fins_summary')."""
+    return F.regexp_replace(F.coalesce(endpoint, F.lit("")), "[^A-Za-z0-9]", "_")
+
+
 class PageLanding:
     """Landing of API pages into day tables governed by an accepted-fetch manifest.
 
@@ -133,26 +143,41 @@ class PageLanding:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.log))
-        logged = spark.read.parquet(self.log).select(*schemas.API_RESPONSES.fieldNames())
+        # The log is partitioned by endpoint, request day and batch: replaying a
+        # batch replaces exactly its own partitions, and re-judging a day reads
+        # only that day's partitions.
+        write_results(batch.withColumns({"ep": _endpoint_key(F.col("endpoint")), "batch_id": F.lit(batch_id)}),
+                      self.log, partition_by=["ep", "request_date", "batch_id"])
         days = batch.select(*pg.DAY_KEYS).distinct()
-        touched = logged.join(F.broadcast(days), logged["endpoint"].eqNullSafe(days["endpoint"])
-                              & logged["request_date"].eqNullSafe(days["request_date"]), "left_semi")
+        # The touched (endpoint, day) keys of one batch: bounded by endpoints x days.
+        keys = days.collect()
+        eps = sorted({_endpoint_key_text(r["endpoint"]) for r in keys})
+        dates = sorted({r["request_date"] for r in keys if r["request_date"] is not None})
+        undated = any(r["request_date"] is None for r in keys)
+        on_dates = F.col("request_date").isin(dates) if dates else F.lit(False)
+        if undated:
+            on_dates = on_dates | F.col("request_date").isNull()
+        logged = spark.read.parquet(self.log).where(F.col("ep").isin(eps) & on_dates)
+        logged = logged.select(*schemas.API_RESPONSES.fieldNames())
+        days_b = F.broadcast(days)
+        touched = logged.join(days_b, logged["endpoint"].eqNullSafe(days_b["endpoint"])
+                              & logged["request_date"].eqNullSafe(days_b["request_date"]), "left_semi")
         verdicts = pg.judge_fetches(touched).checkpoint()
         accepted_now = pg.accepted_fetches(verdicts)
         for endpoint, path in self.tables.items():
             chosen = pg.select_pages(touched.where(F.col("endpoint") == endpoint), accepted_now)
             rows = (landing.disclosure_records if endpoint == pg.FINS_ENDPOINT else landing.bar_records)(chosen)
             if not rows.isEmpty():
-                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("request_date", "attempt").parquet(path))
-        untouched = (
-            spark.read.parquet(self.manifest).join(
-                F.broadcast(days), ["endpoint", "request_date"], "left_anti")
-            if _exists(spark, self.manifest) else None
-        )
-        manifest = accepted_now if untouched is None else untouched.unionByName(accepted_now)
+                write_results(rows, path, partition_by=["request_date", "attempt"])
+        if _exists(spark, self.manifest):
+            old = spark.read.parquet(self.manifest)
+            untouched = old.join(days_b, old["endpoint"].eqNullSafe(days_b["endpoint"])
+                                 & old["request_date"].eqNullSafe(days_b["request_date"]), "left_anti")
+            manifest = untouched.unionByName(accepted_now)
+        else:
+            manifest = accepted_now
+        # The manifest (one row per endpoint and day) is read and replaced here,
+        # so its new version is checkpointed before the old one is overwritten.
         manifest.checkpoint().write.mode("overwrite").parquet(self.manifest)
 
     def table(self, endpoint: str, empty: DataFrame) -> DataFrame:
@@ -186,17 +211,34 @@ def stream_land_pages(spark: SparkSession, source: str, work: str) -> tuple[Data
 def stream_fetch_monitor(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Re-publish fetch outcome counts per endpoint and month after every batch.
 
-    Only the per-page flags (a few bytes per page) are kept; a fetch's outcome
-    is recomputed from all its flags, so a later page can still change it.
+    Only per-page flags (a few bytes per page) are kept, partitioned by
+    endpoint, month and batch.  After a batch, only the months it touched are
+    re-judged from their flags -- a fetch's outcome can still change when its
+    later pages land -- and only those months' summary partitions are replaced.
     """
     flags_log = os.path.join(work, "flags")
     summary = os.path.join(work, "summary")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        (pg.page_flags(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(flags_log))
-        flags = spark.read.parquet(flags_log).drop("batch_id")
-        landing.failure_summary_from_verdicts(pg.judge_flags(flags)).write.mode("overwrite").parquet(summary)
+        flags = pg.page_flags(batch).withColumns({
+            "ep": _endpoint_key(F.col("endpoint")),
+            "month": F.trunc("request_date", "month"),
+            "batch_id": F.lit(batch_id),
+        })
+        write_results(flags, flags_log, partition_by=["ep", "month", "batch_id"])
+        touched = flags.select("ep", "month").distinct().collect()
+        eps = sorted({r["ep"] for r in touched})
+        months = sorted({r["month"] for r in touched if r["month"] is not None})
+        on_month = F.col("month").isin(months) if months else F.lit(False)
+        if any(r["month"] is None for r in touched):
+            on_month = on_month | F.col("month").isNull()
+        pairs = F.broadcast(spark.createDataFrame([(r["ep"], r["month"]) for r in touched], "ep string, month date"))
+        logged = spark.read.parquet(flags_log).where(F.col("ep").isin(eps) & on_month)
+        logged = logged.join(pairs, logged["ep"].eqNullSafe(pairs["ep"])
+                             & logged["month"].eqNullSafe(pairs["month"]), "left_semi")
+        counts = landing.failure_summary_from_verdicts(pg.judge_flags(logged.drop("batch_id", "ep", "month")))
+        write_results(counts.withColumn("ep", _endpoint_key(F.col("endpoint"))).withColumn("m", F.col("month")),
+                      summary, partition_by=["ep", "m"])
 
     run_available(file_stream(spark, source, schemas.API_RESPONSES), update,
                   os.path.join(work, "checkpoint"), "fetch_monitor")
