@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from garpscan.config import DEFAULT_CRITERIA, Criteria
+from garpscan.config import DEFAULT_CRITERIA, DEFAULT_WINDOWS, Criteria, ScreenWindows
 from garpscan.functions.dates import is_weekday
 from garpscan.functions.numbers import is_finite
 from garpscan.operators.snapshot import latest_close
@@ -232,3 +233,54 @@ def sector_relative_valuation(metrics: DataFrame, master: DataFrame) -> DataFram
         "Code", "SectorName", "PER", "PBR", "per_median", "pbr_median",
         rel("PER", "per_median").alias("per_rel"), rel("PBR", "pbr_median").alias("pbr_rel"),
     )
+
+
+def screen_failures(metrics: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
+    """Per current-window company: which of the screen's conditions it fails.
+
+    ``failed`` lists, in screen order, 'price' (no price on the snapshot day),
+    'prior' (no prior-window Sales or OP), 'per', 'pbr', 'roe',
+    'sales_growth', 'op_growth'; a null metric fails its condition.
+    ``passes`` is true when the list is empty.
+    """
+    c = F.col
+    checks = [
+        ("price", c("Price").isNotNull()),
+        ("prior", c("Sales_prev").isNotNull() & c("OP_prev").isNotNull()),
+        ("per", c("PER").isNotNull() & (c("PER") > 0) & (c("PER") <= criteria.per_max)),
+        ("pbr", c("PBR").isNotNull() & (c("PBR") > 0) & (c("PBR") <= criteria.pbr_max)),
+        ("roe", c("ROE").isNotNull() & (c("ROE") >= criteria.roe_min)),
+        ("sales_growth", c("Sales_growth").isNotNull() & (c("Sales_growth") >= criteria.sales_growth_min)),
+        ("op_growth", c("OP_growth").isNotNull() & (c("OP_growth") >= criteria.op_growth_min)),
+    ]
+    failed = F.filter(
+        F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]), lambda x: x.isNotNull()
+    )
+    return metrics.select("Code", failed.alias("failed")).withColumn("passes", F.size("failed") == 0)
+
+
+def snapshot_misses(
+    metrics: DataFrame,
+    bars: DataFrame,
+    as_of: dt.date,
+    snapshot_date: dt.date | None,
+    windows: ScreenWindows = DEFAULT_WINDOWS,
+) -> DataFrame:
+    """Current-window companies without a price on the market-wide snapshot day.
+
+    ``last_bar`` is the company's latest weekday bar in the price search range
+    before the snapshot day (null if none): a price the screen does not use,
+    because the snapshot day is one date for the whole market.
+    """
+    missing = metrics.where(F.col("Price").isNull()).select("Code")
+    if snapshot_date is None:
+        return missing.select("Code", F.lit(None).cast("date").alias("snapshot_date"),
+                              F.lit(None).cast("date").alias("last_bar"))
+    lo = windows.bounds(as_of)["bars_from"]
+    earlier = (
+        bars.where((F.col("Date") >= F.lit(lo)) & (F.col("Date") < F.lit(snapshot_date)) & is_weekday("Date"))
+        .groupBy("Code").agg(F.max("Date").alias("last_bar"))
+    )
+    return missing.join(earlier, "Code", "left").select(
+        "Code", F.lit(snapshot_date).alias("snapshot_date"), "last_bar"
+    )

@@ -19,6 +19,7 @@ from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, DEFAULT_LANDED_AS_O
 
 __all__ = ["DEFAULT_AS_OF", "ALL"]
 from garpscan.operators.names import company_names as _company_names
+from garpscan.operators.snapshot import snapshot_day
 from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, models, point_in_time, report
 from garpscan.plans import screen as screen_plan
 from garpscan.sources import pages
@@ -558,3 +559,25 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 ALL.update({
     "point_in_time_backtest": point_in_time_backtest,
 })
+
+
+# --- added analyses -------------------------------------------------------------
+
+
+def screen_failures(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Which screen conditions each current-window company fails at ``as_of``."""
+    return analytics.screen_failures(company_metrics(spark, data_dir, as_of))
+
+
+def snapshot_misses(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Current-window companies left without a price by the market-wide snapshot day."""
+    t = Tables(spark, data_dir)
+    day = snapshot_day(t.daily_bars, as_of)
+    metrics = screen_plan.company_metrics(t.fin_summary, t.daily_bars, as_of, snapshot_date=day)
+    return analytics.snapshot_misses(metrics, t.daily_bars, as_of, day)
+
+
+ALL.update({
+    "screen_failures": screen_failures,
+    "snapshot_misses": snapshot_misses,
+})
