@@ -106,6 +106,7 @@ def fetched_at_increments(pages: DataFrame, unit: str = "month") -> list[tuple[d
     row = pages.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
     if row["lo"] is None:
         return []
+    # One cut per calendar unit that has pages: a calendar-sized list.
     cuts = [
         r["t"] for r in pages.select(F.date_trunc(unit, "fetched_at").alias("t")).distinct().orderBy("t").collect()
     ]
@@ -133,6 +134,7 @@ def merge_landed_days(
     progress = os.path.join(work, "progress")
     done = set()
     if path_exists(spark, progress):
+        # Finished increment numbers: one per increment, a short list.
         done = {r["increment"] for r in spark.read.parquet(progress).select("increment").distinct().collect()}
     for i, (lo, hi) in enumerate(increments):
         if i in done:

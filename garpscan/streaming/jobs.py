@@ -226,6 +226,7 @@ def stream_fetch_monitor(spark: SparkSession, source: str, work: str) -> DataFra
             "batch_id": F.lit(batch_id),
         })
         write_results(flags, flags_log, partition_by=["ep", "month", "batch_id"])
+        # The (endpoint, month) pairs of one batch: bounded by endpoints x months.
         touched = flags.select("ep", "month").distinct().collect()
         eps = sorted({r["ep"] for r in touched})
         months = sorted({r["month"] for r in touched if r["month"] is not None})
