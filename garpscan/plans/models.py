@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -95,18 +95,32 @@ def year_later_model(
     features are left out of training and give a null score.
     """
     _, pairs = year_later_panel(fin, bars, label, windows)
-    train = _finite_rows(pairs, features)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     scored_cols = ["Code", *features]
     to_score = _finite_rows(current, features).select(*scored_cols)
+    return score(fit_chance(_finite_rows(pairs, features), features), to_score, scored_cols)
+
+
+def fit_chance(train: DataFrame, features: tuple[str, ...]) -> PipelineModel | float | None:
+    """A logistic regression of ``label`` (0/1) on ``features``, fitted by Spark ML.
+
+    With a single class (or no rows) there is nothing to separate: the result
+    is that class's share (or None), used as a constant chance.
+    """
     if train.select("label").distinct().count() < 2:
-        # One class (or none) a year later: the chance is that class's share.
-        share = train.agg(F.avg("label")).first()[0]
-        return to_score.withColumn("probability", F.lit(share).cast("double"))
-    model = Pipeline(stages=[assembler, LogisticRegression(labelCol="label", featuresCol="features")]).fit(train)
-    return model.transform(to_score).select(
-        *scored_cols, vector_to_array("probability")[1].alias("probability")
-    )
+        return train.agg(F.avg("label")).first()[0]
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(labelCol="label", featuresCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def score(model: PipelineModel | float | None, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Add ``probability``: the fitted chance that ``label`` holds for each row."""
+    if not isinstance(model, PipelineModel):
+        return rows.select(*keep, F.lit(model).cast("double").alias("probability"))
+    return model.transform(rows).select(*keep, vector_to_array("probability")[1].alias("probability"))
 
 
 def growth_persistence(

@@ -39,3 +39,26 @@ def test_models_give_probabilities(spark, sf001):
         for r in fn(spark, sf001).collect():
             p = r["probability"]
             assert p is None or (0.0 <= p <= 1.0 and not math.isnan(p))
+
+
+def test_chance_model_holds_out_well(spark):
+    import random
+
+    from garpscan.plans.models import fit_chance, score
+
+    rnd = random.Random(1)
+    # Invented pairs: growth now above ~15% mostly persists; noise flips 5% of labels.
+    rows = []
+    for i in range(600):
+        s, o = rnd.uniform(-20, 50), rnd.uniform(-20, 50)
+        label = float((s + o) / 2 > 15)
+        if rnd.random() < 0.05:
+            label = 1.0 - label
+        rows.append((f"C{i}", s, o, label))
+    df = spark.createDataFrame(rows, "Code string, Sales_growth double, OP_growth double, label double")
+    train, test = df.randomSplit([0.8, 0.2], seed=3)
+    model = fit_chance(train, ("Sales_growth", "OP_growth"))
+    scored = score(model, test, ["Code", "label"]).collect()
+    accuracy = sum((r["probability"] >= 0.5) == (r["label"] == 1.0) for r in scored) / len(scored)
+    majority = max(sum(r["label"] for r in scored), len(scored) - sum(r["label"] for r in scored)) / len(scored)
+    assert accuracy >= 0.85 and accuracy > majority
