@@ -92,7 +92,8 @@ def backtest_to(
         matches, skipped = bt.backtest_runset(rs, master)
         (matches.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("run_id").parquet(results))
-        skipped.write.mode("append").parquet(os.path.join(out_dir, "skipped"))
+        # Per-run partitions, so a replayed run replaces its entry instead of adding one.
+        write_results(skipped, os.path.join(out_dir, "skipped"), partition_by=["run_id"])
         inputs.select("run_id").write.mode("append").parquet(done_path)
     cols = ["run_id", "snapshot_date", *schemas.RESULT_COLUMNS]
     if not path_exists(spark, results):
