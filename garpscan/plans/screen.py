@@ -1,11 +1,11 @@
 """The screen at one ``as_of``: inputs check, company metrics, limits, names.
 
-Flow (all lazy except the small input check)::
+Flow (all lazy except the small input checks)::
 
-    filings, current window ─ parse ─ latest non-null per Code ─┐
-    filings, a year earlier ─ parse ─ latest non-null per Code ─┤ left join → growth
-    bars, newest weekday with rows ─ latest delivery ───────────┤ left join → PER, PBR, ROE
-    master ─ name column ───────────────────────────────────────┘ left join → limits
+    filings in the current and the year-earlier window (one pruned scan)
+      ─ parse ─ latest non-null per Code and window, side by side ─┐ growth
+    bars on the newest weekday with rows ─ latest delivery ─────────┤ left join → PER, PBR, ROE
+    master ─ name column ───────────────────────────────────────────┘ limits, then left join
 """
 
 from __future__ import annotations
