@@ -17,7 +17,7 @@ from garpscan import schemas
 
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, DEFAULT_LANDED_AS_OF, Criteria
 
-__all__ = ["DEFAULT_AS_OF", "ALL"]
+__all__ = ["DEFAULT_AS_OF", "DEFAULT_LANDED_AS_OF", "ALL"]
 from garpscan.operators.names import company_names as _company_names
 from garpscan.operators.snapshot import snapshot_day
 from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, models, point_in_time, report
@@ -182,9 +182,15 @@ def union_disclosure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_from_landed_pages(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_LANDED_AS_OF,
-                             criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
-    """The whole screen from raw landed pages: accept, unpack, screen."""
+                             criteria: Criteria = DEFAULT_CRITERIA, out_dir: str | None = None) -> DataFrame:
+    """The whole screen from raw landed pages: accept, unpack, screen.
+
+    With ``out_dir`` the result, digest and counts are written as by the
+    weekday job.
+    """
     fins, bars, master = landing.landed_inputs(Tables(spark, data_dir).api_responses)
+    if out_dir:
+        return jobs.weekday_run(fins, bars, master, as_of, out_dir, criteria)
     return screen_plan.screen(fins, bars, master, as_of, criteria, name_col="CoName")
 
 

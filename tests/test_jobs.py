@@ -69,3 +69,10 @@ def test_metrics_history_restart(spark, sf001, scratch_dir):
     full = jobs.metrics_history_to(t.fin_summary, t.daily_bars, t.screen_runs, scratch_dir)
     _same(q.metrics_history(spark, sf001), full)
     assert full.count() == jobs.metrics_history_to(t.fin_summary, t.daily_bars, t.screen_runs, scratch_dir).count()
+
+
+def test_landed_screen_writes_result_and_digest(spark, sf001, scratch_dir):
+    out = q.screen_from_landed_pages(spark, sf001, out_dir=scratch_dir)
+    _same(q.screen_from_landed_pages(spark, sf001), out)
+    key = f"as_of={q.DEFAULT_LANDED_AS_OF.isoformat()}"
+    assert os.path.isdir(os.path.join(scratch_dir, "digest", key))
