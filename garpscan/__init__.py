@@ -18,4 +18,6 @@ Sub-packages:
 
 from garpscan.config import Criteria, DEFAULT_CRITERIA, ScreenWindows
 
-__all__ = ["Criteria", "DEFAULT_CRITERIA", "ScreenWindows"]
+__version__ = "0.1.0"
+
+__all__ = ["Criteria", "DEFAULT_CRITERIA", "ScreenWindows", "__version__"]
