@@ -49,8 +49,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable work folder for one job over given inputs, under the checkpoint root.
 
-    The folder name hashes the input locations, so runs over different data
-    never share restart state, while a rerun over the same data resumes.
+    The folder name hashes the input locations and the library version, so
+    runs over different data (or by a release that lays out its state
+    differently) never share restart state, while a rerun resumes.
     """
-    key = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
+    from garpscan import __version__
+
+    key = hashlib.sha1("\x00".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "garpscan", f"{job}-{key}")
