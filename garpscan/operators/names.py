@@ -15,15 +15,19 @@ def name_column(master: DataFrame) -> str | None:
     return next((c for c in master.columns if "Name" in c and "English" not in c), None)
 
 
-def join_names(df: DataFrame, master: DataFrame, name_col: str | None = None) -> DataFrame:
+def join_names(
+    df: DataFrame, master: DataFrame, name_col: str | None = None, master_has_rows: bool | None = None
+) -> DataFrame:
     """Left-join ``CompanyName`` onto ``df`` by ``Code``.
 
     A code without a master row keeps one row with a null name; a code with two
     master rows gets two rows.  When the master has no name column, or no rows
-    at all, every row gets ``''`` -- which needs one cheap emptiness check.
+    at all, every row gets ``''`` -- which needs one cheap emptiness check,
+    unless the caller already knows (``master_has_rows``).
     """
     col = name_col or name_column(master)
-    if col is None or master.isEmpty():
+    has_rows = (not master.isEmpty()) if master_has_rows is None and col is not None else master_has_rows
+    if col is None or not has_rows:
         return df.withColumn("CompanyName", F.lit(""))
     names = master.where(F.col("Code").isNotNull()).select(
         "Code", F.col(col).alias("CompanyName")

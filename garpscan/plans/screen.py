@@ -37,6 +37,7 @@ class ScreenInputs:
     prev_rows: int
     snapshot_date: dt.date | None
     snapshot_rows: int
+    master_rows: int | None = None  # 0 or 1: whether the master has a row; None if not checked
 
     @property
     def ok(self) -> bool:
@@ -53,36 +54,49 @@ class ScreenInputs:
 
 
 def inspect_inputs(
-    fin: DataFrame, bars: DataFrame, as_of: dt.date | str, windows: ScreenWindows = DEFAULT_WINDOWS
+    fin: DataFrame,
+    bars: DataFrame,
+    as_of: dt.date | str,
+    windows: ScreenWindows = DEFAULT_WINDOWS,
+    master: DataFrame | None = None,
 ) -> ScreenInputs:
-    """Two small jobs: window row counts and the snapshot day with its row count.
+    """One small job: window row counts, bar rows per candidate day, master emptiness.
 
-    Both scans are pruned to the screen's date ranges, and only a handful of
-    numbers come back to the driver.
+    The three aggregates are pruned to the screen's date ranges (the master
+    stops at its first row) and unioned, so a handful of rows -- at most one
+    per weekday of the price search -- come back to the driver.
     """
     as_of = as_date(as_of)
-    counts = (
-        disclosure_window(fin.select("DiscDate"), as_of, windows)
-        .agg(
-            F.count(F.when(F.col("period") == NOW, 1)).alias("now_rows"),
-            F.count(F.when(F.col("period") == PREV, 1)).alias("prev_rows"),
-        )
-        .first()
-    )
     b = windows.bounds(as_of)
     d = F.col("Date")
-    snap = (
+    no_day = F.lit(None).cast("date")
+    parts = [
+        disclosure_window(fin.select("DiscDate"), as_of, windows).groupBy("period").count()
+        .select(F.col("period").alias("part"), no_day.alias("day"), "count"),
         bars.where((d >= F.lit(b["bars_from"])) & (d <= F.lit(b["bars_to"])) & is_weekday(d))
-        .groupBy("Date").count()
-        .agg(F.max_by(F.struct("Date", "count"), "Date").alias("s"))
-        .first()["s"]
-    )
+        .groupBy("Date").count().select(F.lit("bars").alias("part"), F.col("Date").alias("day"), "count"),
+    ]
+    if master is not None:
+        parts.append(master.limit(1).groupBy().count().select(
+            F.lit("master").alias("part"), no_day.alias("day"), "count"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    counts = {NOW: 0, PREV: 0, "master": 0}
+    days: dict[dt.date, int] = {}
+    for r in rows.collect():
+        if r["part"] == "bars":
+            days[r["day"]] = int(r["count"])
+        else:
+            counts[r["part"]] = int(r["count"])
+    snapshot = max(days) if days else None
     return ScreenInputs(
         as_of=as_of,
-        now_rows=int(counts["now_rows"]),
-        prev_rows=int(counts["prev_rows"]),
-        snapshot_date=snap["Date"] if snap else None,
-        snapshot_rows=int(snap["count"]) if snap else 0,
+        now_rows=counts[NOW],
+        prev_rows=counts[PREV],
+        snapshot_date=snapshot,
+        snapshot_rows=days.get(snapshot, 0),
+        master_rows=counts["master"] if master is not None else None,
     )
 
 
@@ -166,12 +180,12 @@ def screen(
     the prior window or the price snapshot is empty; zero matches is a normal
     result.  One row per passing company and master row, ordered by Code.
     """
-    inputs = inspect_inputs(fin, bars, as_of, windows)
+    inputs = inspect_inputs(fin, bars, as_of, windows, master)
     inputs.require()
     metrics = company_metrics(fin, bars, inputs.as_of, windows, inputs.snapshot_date, growth_from)
     passing = metrics.where(criteria_predicate(criteria))
     return (
-        join_names(passing, master, name_col)
+        join_names(passing, master, name_col, master_has_rows=inputs.master_rows > 0)
         .select(*schemas.RESULT_COLUMNS)
         .orderBy("Code", F.col("CompanyName").asc_nulls_first())
     )
