@@ -139,14 +139,18 @@ class RunSet:
         return expanded.groupBy("as_of", "Code").agg(*aggs)
 
     def prices(self) -> DataFrame:
-        """Per ``(as_of, Code)``: the close on that as_of's snapshot day."""
+        """Per ``(as_of, Code)``: the close on that as_of's snapshot day.
+
+        The distinct snapshot days (at most one per as_of) are read back from
+        the checkpointed snapshot table and pushed into the bar scan as an
+        ``IN`` list, so only those days' row groups or partitions are read.
+        """
         snaps = self.snapshots().select("as_of", "snapshot_date")
+        days = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
+        on_days = self.bars.where(F.col("Date").isin(days)) if days else self.bars.limit(0)
+        closes = latest_close(on_days)
         # One row per distinct as_of: bounded by the runs table.
         snaps_b = F.broadcast(snaps)
-        days = F.broadcast(snaps.select(F.col("snapshot_date").alias("Date")).distinct())
-        lo, hi = self.span
-        on_days = self.bars.where((F.col("Date") >= F.lit(lo)) & (F.col("Date") <= F.lit(hi)))
-        closes = latest_close(on_days.join(days, "Date", "left_semi"))
         return closes.join(snaps_b, closes["Date"] == snaps_b["snapshot_date"]).select(
             "as_of", "snapshot_date", "Code", "Price"
         )
