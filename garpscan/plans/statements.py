@@ -71,7 +71,7 @@ SAME_ROWS_AS = {
 _DEFAULT_AS_OF = {"screen_from_landed_pages": DEFAULT_LANDED_AS_OF}
 
 
-def reference_sql(name: str, as_of: dt.date | None = None) -> str:
+def statement(name: str, as_of: dt.date | None = None) -> str:
     """The DuckDB statement of query ``name`` with its placeholders expanded.
 
     ``as_of`` defaults to the one the query's table-level entry point uses.
@@ -99,6 +99,6 @@ def reference_sql(name: str, as_of: dt.date | None = None) -> str:
 
 
 def available() -> list[str]:
-    """Names of every query that has a reference statement."""
+    """Names of every query that has a statement."""
     files = {p.stem for p in _DIR.glob("*.sql") if p.stem not in _FRAGMENTS}
     return sorted(files | set(SAME_ROWS_AS))

@@ -7,7 +7,7 @@ import pytest
 from garpscan.operators.errors import EmptyInputError
 from garpscan.plans import queries as q
 
-# Queries checked against reference statements or brute force elsewhere, or slow
+# Queries checked against DuckDB statements or brute force elsewhere, or slow
 # replays, are still run here: the point is that none breaks on odd rows.
 NAMES = sorted(q.ALL)
 

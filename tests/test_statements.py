@@ -1,11 +1,11 @@
-"""Every query with a reference statement returns the statement's rows."""
+"""Every query with a DuckDB statement returns the statement's rows."""
 
 from __future__ import annotations
 
 import pytest
 
 from garpscan.plans import queries as q
-from garpscan.plans.reference_sql import available, reference_sql
+from garpscan.plans.statements import available, statement
 from tests.compare import assert_matches_sql
 
 def test_every_statement_has_a_query():
@@ -15,7 +15,7 @@ def test_every_statement_has_a_query():
 
 @pytest.mark.parametrize("name", sorted(set(available())))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_query_matches_reference_sql(spark, request, name, folder):
+def test_query_matches_its_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     fn = q.ALL[name]
-    assert_matches_sql(fn(spark, data_dir), reference_sql(name), data_dir)
+    assert_matches_sql(fn(spark, data_dir), statement(name), data_dir)
