@@ -60,4 +60,15 @@ accepted_items AS (
         LATERAL (SELECT unnest(generate_series(1, len(items))) AS pos, unnest(items) AS item
                  FROM (SELECT CAST(json_extract(a.body, '$."' || a.list_key || '"') AS JSON[]) AS items)) i
     WHERE a.list_key IS NOT NULL
+),
+complete_items AS (
+    SELECT a.response_id, a.endpoint, a.request_date, a.attempt, a.page_no, a.fetched_at,
+        CAST(i.pos - 1 AS INTEGER) AS pos, i.item
+    FROM page_flags a
+    JOIN verdicts v
+      ON v.complete AND v.endpoint = a.endpoint AND v.attempt = a.attempt
+     AND v.request_date IS NOT DISTINCT FROM a.request_date,
+        LATERAL (SELECT unnest(generate_series(1, len(items))) AS pos, unnest(items) AS item
+                 FROM (SELECT CAST(json_extract(a.body, '$."' || a.list_key || '"') AS JSON[]) AS items)) i
+    WHERE a.list_key IS NOT NULL
 )
