@@ -1,4 +1,7 @@
-"""Every query runs end to end on the odd-rows folder (nulls, repeats, repeated keys)."""
+"""Queries without a DuckDB statement still run end to end on the odd-rows tables.
+
+(Queries with a statement already run on those tables in ``test_statements``.)
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,13 @@ import pytest
 
 from garpscan.operators.errors import EmptyInputError
 from garpscan.plans import queries as q
+from garpscan.plans.statements import available
+
+NAMES = sorted(set(q.ALL) - set(available()))
+
 
-# Queries checked against DuckDB statements or brute force elsewhere, or slow
-# replays, are still run here: the point is that none breaks on odd rows.
-NAMES = sorted(q.ALL)
+def test_the_rest_is_small():
+    assert len(NAMES) <= 8, NAMES
 
 
 @pytest.mark.parametrize("name", NAMES)
