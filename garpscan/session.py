@@ -25,6 +25,11 @@ def local_session(app: str = "garpscan", master: str = "local[*]") -> SparkSessi
     )
 
 
+# Session setting that records the private folder of a local session
+# started without spark.checkpoint.dir.
+_FALLBACK_KEY = "spark.garpscan.localCheckpointRoot"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -32,13 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor or a restarted driver finds them.  Only a local session without
     the setting gets a private folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_FALLBACK_KEY, None)
     if root:
         return root.removeprefix("file:")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for restartable jobs")
     root = tempfile.mkdtemp(prefix="garpscan-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
+    # Remember the folder for the rest of the session, so every job resolves
+    # the same root.
+    spark.conf.set(_FALLBACK_KEY, root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
