@@ -77,11 +77,14 @@ def master_records(pages: DataFrame) -> DataFrame:
     Fails rather than return an empty master when no master fetch is complete:
     an empty master would silently blank every company name.
     """
-    recs = pg.accepted_records(pages, pg.MASTER_ENDPOINT, schemas.MASTER_RECORD_FIELDS)
-    out = _master_columns(recs)
-    verdicts = pg.judge_fetches(pages.where(F.col("endpoint") == pg.MASTER_ENDPOINT))
-    require_rows(verdicts.where("accepted"), "company master", "no complete /listed/info fetch")
-    return out
+    ep = pages.where(F.col("endpoint") == pg.MASTER_ENDPOINT)
+    # Judge the master's fetches once: the accepted one (a single row) both
+    # answers the emptiness check and selects the pages to unpack.
+    ensure_checkpoint_dir(pages.sparkSession)
+    accepted = pg.accepted_fetches(pg.judge_fetches(ep)).checkpoint()
+    require_rows(accepted, "company master", "no complete /listed/info fetch")
+    recs = pg.with_fields(pg.unpack_records(pg.select_pages(ep, accepted)), schemas.MASTER_RECORD_FIELDS)
+    return _master_columns(recs)
 
 
 def master_records_of(pages: DataFrame) -> DataFrame:
