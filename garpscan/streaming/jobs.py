@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _overwrite_days(df: DataFrame, path: str, day_col: str) -> None:
-    (df.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(day_col).parquet(path))
+    write_results(df.repartition(day_col), path, partition_by=[day_col])
 
 
 # --- latest filed values -----------------------------------------------------
@@ -111,13 +111,17 @@ def stream_curated_bars(spark: SparkSession, source: str, work: str) -> DataFram
 # --- landed pages ------------------------------------------------------------
 
 
+_NOT_KEY_CHAR = r"[^A-Za-z0-9]"
+
+
 def _endpoint_key_text(endpoint: str | None) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in (endpoint or ""))
+    """``_endpoint_key`` for a Python string."""
+    return re.sub(_NOT_KEY_CHAR, "_", endpoint or "")
 
 
 def _endpoint_key(endpoint):
     """A partition-safe spelling of an endpoint path ('/fins/summary' -> '_fins_summary')."""
-    return F.regexp_replace(F.coalesce(endpoint, F.lit("")), "[^A-Za-z0-9]", "_")
+    return F.regexp_replace(F.coalesce(endpoint, F.lit("")), _NOT_KEY_CHAR, "_")
 
 
 class PageLanding:
