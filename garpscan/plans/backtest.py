@@ -74,6 +74,7 @@ class RunSet:
         n_rows = int(bounds["n"]) * (2 * windows.window_days + windows.price_days)
         self.days = F.broadcast(days) if n_rows <= BROADCAST_RUN_DAYS else days
         self._snapshots: DataFrame | None = None
+        self._inputs: DataFrame | None = None
 
     def _in_span(self, df: DataFrame, col: str) -> DataFrame:
         lo, hi = self.span
@@ -101,7 +102,16 @@ class RunSet:
         return self._snapshots
 
     def inputs(self) -> DataFrame:
-        """Per run: window row counts, snapshot, and whether all three inputs have rows."""
+        """Per run: window row counts, snapshot, and whether all three inputs have rows.
+
+        One row per run, computed once and checkpointed: the matches, the
+        skipped-run list, digests and counts all read it.
+        """
+        if self._inputs is None:
+            self._inputs = self._compute_inputs().checkpoint()
+        return self._inputs
+
+    def _compute_inputs(self) -> DataFrame:
         fd = self.filing_days()
         now = fd.where(F.col("kind") == NOW).select("as_of", F.col("rows").alias("now_rows"))
         prev = fd.where(F.col("kind") == PREV).select("as_of", F.col("rows").alias("prev_rows"))
