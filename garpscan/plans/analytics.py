@@ -84,8 +84,18 @@ def matches_by_sector(matches: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def forward_returns(matches: DataFrame, ordered_runs: DataFrame, bars: DataFrame, horizon: int = 20) -> DataFrame:
-    """Return of each default-run match from its price to the close ``horizon`` market days later."""
+def forward_returns(
+    matches: DataFrame, ordered_runs: DataFrame, bars: DataFrame, horizon: int = 20,
+    since: dt.date | None = None,
+) -> DataFrame:
+    """Return of each default-run match from its price to the close ``horizon`` market days later.
+
+    ``since`` (no later than the earliest snapshot day) prunes older bars from
+    both scans; market days are counted from there, which leaves the exit
+    days unchanged.
+    """
+    if since is not None:
+        bars = bars.where(F.col("Date") >= F.lit(since))
     days = bars.where(is_weekday("Date")).select("Date").distinct()
     # Market days are bounded by the calendar: numbering them is a small job.
     numbered = days.withColumn("n", F.row_number().over(Window.orderBy("Date")))

@@ -409,8 +409,9 @@ def matches_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return of each default-run match over the next 20 market days."""
-    t, _, matches, ordered = _default_backtest(spark, data_dir)
-    return analytics.forward_returns(matches, ordered, t.daily_bars)
+    t, rs, matches, ordered = _default_backtest(spark, data_dir)
+    # Every snapshot day lies inside the run set's date span.
+    return analytics.forward_returns(matches, ordered, t.daily_bars, since=rs.span[0])
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
