@@ -102,3 +102,19 @@ def test_tighter_limits_never_add_matches(spark):
     default = screen(fin, bars, master, fx.AS_OF).count()
     tight = screen(fin, bars, master, fx.AS_OF, Criteria(15, 2, 12, 20, 20)).count()
     assert loose >= default >= tight
+
+
+def test_snapshot_misses_and_failures_explain_the_fixture(spark):
+    from garpscan.plans.analytics import screen_failures, snapshot_misses
+
+    fin, bars = fx.fin_df(spark), fx.bars_df(spark)
+    metrics = company_metrics(fin, bars, fx.AS_OF)
+    misses = {r["Code"]: r for r in snapshot_misses(metrics, bars, fx.AS_OF, fx.D("2024-06-11")).collect()}
+    # A008 traded on 2024-06-10 but has no bar on the market-wide day.
+    assert misses["A008"]["last_bar"] == fx.D("2024-06-10")
+    assert misses["A008"]["snapshot_date"] == fx.D("2024-06-11")
+    failed = {r["Code"]: (r["failed"], r["passes"]) for r in screen_failures(metrics).collect()}
+    assert failed["A001"] == ([], True)
+    assert failed["A008"][0][0] == "price"
+    assert "prior" in failed["A006"][0]
+    assert failed["A010"][0] == ["sales_growth"]
