@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garpscan.llm import line_dedup, packing, quality_rules
+from garpscan.llm import line_dedup, packing, page_text, piece_spans, quality_rules, url_filter
 from garpscan.sources.tables import table_path
 
 
@@ -36,3 +36,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 1024 tokens."""
     docs = _table(spark, data_dir, "documents")
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text decoded from them, as digests."""
+    docs = _table(spark, data_dir, "documents")
+    encoded = piece_spans.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = page_text.extract_text(_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
