@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garpscan.llm import line_dedup, packing, page_text, piece_spans, quality_rules, url_filter
+from garpscan.llm import line_dedup, packing, page_text, piece_spans, quality_rules, substring_dedup, url_filter
 from garpscan.sources.tables import table_path
 
 
@@ -59,3 +59,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = page_text.extract_text(_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, as a digest of its words."""
+    cut = substring_dedup.drop_repeated_windows(_table(spark, data_dir, "documents"))
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), quality_rules.WHITE), "")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
