@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garpscan.llm import line_dedup, packing, page_text, piece_spans, quality_rules, substring_dedup, url_filter
+from garpscan.llm import jaccard_join, line_dedup, packing, page_text, piece_spans, quality_rules, substring_dedup, url_filter
 from garpscan.sources.tables import table_path
 
 
@@ -66,3 +66,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substring_dedup.drop_repeated_windows(_table(spark, data_dir, "documents"))
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), quality_rules.WHITE), "")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to."""
+    return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))
