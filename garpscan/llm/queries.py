@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garpscan.llm import jaccard_join, line_dedup, packing, page_text, piece_spans, quality_rules, substring_dedup, url_filter
+from garpscan.llm import (
+    jaccard_join,
+    line_dedup,
+    packing,
+    page_text,
+    piece_spans,
+    quality_rules,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
 from garpscan.sources.tables import table_path
 
 
@@ -71,3 +81,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labelled documents that are not held out."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
