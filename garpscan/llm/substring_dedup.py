@@ -7,7 +7,9 @@ number of documents with the window.  Counts are kept as a count-min sketch
 with one wide row of counters, stored sparsely: every partition sums its own
 counters, the partial sketches are merged by counter.  A second pass looks only
 at windows whose counter shows two documents or more and groups them exactly,
-by a 128-bit hash of their words.
+by counter and a hash of their words.  Neighbouring windows with the same anchor
+travel as one run: where all documents with an anchor have the same run, one
+row settles it, and only differing runs are taken apart into windows.
 
 Defined results: windows are judged on the input, not on what is left; a null
 or empty text has no words; texts shorter than a window keep all their words; a
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garpscan.llm.tables import keep, map_batches, run_folder, utf8
-from garpscan.llm.word_hashes import window_hashes, word_hashes
+from garpscan.llm.word_hashes import span_hashes, window_hashes, word_hashes
 
 WINDOW = 50
 GRAM = 25
@@ -60,32 +62,53 @@ def document_anchors(texts: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, folder: str, bits: int = SKETCH_BITS) -> DataFrame:
-    """Per document, the starts of its windows that also start in a document with a smaller id."""
+    """Per document, runs (at, n) of its windows that also start in a document with a smaller id."""
     counted = keep(document_anchors(texts, bits), f"{folder}/anchors")
     sketch = counted.groupBy("cell").agg(F.count("*").alias("n"))
     hits = counted.join(sketch.where("n > 1").select("cell"), "cell").groupBy("doc").agg(
         F.collect_set("cell").alias("cells")
     )
 
-    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        docs, starts, high, low = [], [], [], []
-        for doc, text, cells in zip(
+    def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows: list[list[np.ndarray]] = []
+        for doc, text, repeated in zip(
             batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2), strict=True
         ):
             words = word_hashes(text)
-            at = np.flatnonzero(np.isin(anchors(words, bits), cells.values.to_numpy()))
-            docs.append(np.full(len(at), doc))
-            starts.append(at.astype(np.int32))
-            high.append(window_hashes(words, WINDOW, 1)[at].view(np.int64))
-            low.append(window_hashes(words, WINDOW, 2)[at].view(np.int64))
-        columns = [pa.array(np.concatenate(x)) for x in (docs, starts, high, low)]
-        return pa.record_batch(columns, ["doc", "at", "high", "low"])
+            cells = anchors(words, bits)
+            at = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+            n = np.diff(at, append=len(cells))
+            hit = np.isin(cells[at], repeated.values.to_numpy())
+            windows = window_hashes(words, WINDOW)[np.repeat(hit, n)]
+            at, n = at[hit], n[hit]
+            run = span_hashes(words, at, at + n + WINDOW - 1)
+            rows.append([np.full(len(at), doc), cells[at], at, n, run.view(np.int64), windows.view(np.int64)])
+        docs, cells, at, n, run, windows = (np.concatenate(x) for x in zip(*rows, strict=True))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), pa.array(windows))
+        columns = [pa.array(docs), pa.array(cells), pa.array(at, pa.int32()), pa.array(n, pa.int32()), pa.array(run)]
+        return pa.record_batch([*columns, lists], ["doc", "cell", "at", "n", "run", "windows"])
 
     suspects = texts.join(hits, F.col("id") == F.col("doc")).select("id", "text", "cells")
-    found = keep(map_batches(suspects, windows, "doc long, at int, high long, low long"), f"{folder}/windows")
-    firsts = found.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    later = found.join(firsts.where("first < last").select("high", "low", "first"), ["high", "low"])
-    return later.where("doc > first").groupBy("doc").agg(F.collect_set("at").alias("starts"))
+    schema = "doc long, cell long, at int, n int, run long, windows array<long>"
+    found = keep(map_batches(suspects, runs, schema), f"{folder}/runs")
+
+    key = ["cell", "n", "run"]
+    firsts = keep(found.groupBy(*key).agg(F.min("doc").alias("first"), F.max("doc").alias("last")), f"{folder}/firsts")
+    shared = found.select("doc", "at", *key).join(firsts.where("first < last"), key).where("doc > first")
+
+    # Among differing runs of an anchor, the first document of each stands for all that have the run.
+    differing = firsts.groupBy("cell").agg(F.count("*").alias("runs")).where("runs > 1").select("cell")
+    standing = firsts.join(differing, "cell").select(*key, F.col("first").alias("doc"))
+    single = keep(
+        found.join(standing, [*key, "doc"]).select("doc", "at", "cell", F.posexplode("windows").alias("i", "window"))
+        .select("doc", (F.col("at") + F.col("i")).alias("at"), "cell", "window"),
+        f"{folder}/windows",
+    )
+    earliest = single.groupBy("cell", "window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    later = single.join(earliest.where("first < last"), ["cell", "window"]).where("doc > first")
+
+    gone = shared.select("doc", "at", "n").unionByName(later.select("doc", "at", F.lit(1).alias("n")))
+    return gone.groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
 
 def drop_repeated_windows(
@@ -99,20 +122,20 @@ def drop_repeated_windows(
     before and ``n_removed``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    starts = repeated_windows(texts, run_folder(docs.sparkSession, "substring-dedup"), bits)
+    repeated = repeated_windows(texts, run_folder(docs.sparkSession, "substring-dedup"), bits)
     columns = [id_col, text_col, *carry]
-    rows = docs.select(*columns).join(starts, F.col(id_col) == F.col("doc"), "left").select(*columns, "starts")
+    rows = docs.select(*columns).join(repeated, F.col(id_col) == F.col("doc"), "left").select(*columns, "runs")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, n_words, n_removed = [], [], []
-        for text, starts in zip(utf8(batch.column(1)), batch.column(len(columns)), strict=True):
+        for text, runs in zip(utf8(batch.column(1)), batch.column(len(columns)), strict=True):
             words = text.split()
             n_words.append(len(words))
-            if starts.is_valid:
+            if runs.is_valid:
                 change = np.zeros(len(words) + 1, int)
-                at = starts.values.to_numpy()
+                at, n = (x.to_numpy() for x in runs.values.flatten())
                 np.add.at(change, at, 1)
-                np.add.at(change, at + WINDOW, -1)
+                np.add.at(change, at + n + WINDOW - 1, -1)
                 kept = np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()
                 text = b" ".join([words[i] for i in kept])
                 n_removed.append(len(words) - len(kept))
@@ -123,5 +146,5 @@ def drop_repeated_windows(
         out += [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
         return pa.record_batch(out, [*columns, "n_words", "n_removed"])
 
-    schema = rows.drop("starts").schema.add("n_words", "long").add("n_removed", "long")
+    schema = rows.drop("runs").schema.add("n_words", "long").add("n_removed", "long")
     return map_batches(rows, cut, schema)

@@ -16,14 +16,18 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def window_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash for every window of ``size`` words, in order of their starts."""
+    starts = np.arange(max(0, len(words) - size + 1))
+    return span_hashes(words, starts, starts + size)
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for the words from each start up to its end."""
     n = len(words)
-    if n < size:
-        return np.empty(0, np.uint64)
-    powers, inverse = _powers(1 << n.bit_length(), seed)
+    powers, inverse = _powers(1 << n.bit_length())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[:n], dtype=np.uint64)])
-    return mixed((sums[size:] - sums[:-size]) * inverse[: n - size + 1])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -33,14 +37,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=64)
-def _powers(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=32)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and of its inverse."""
-    base = (_BASE + 2 * seed * 0x632BE59BD9B4E019) % 2**64
 
     def up_to(factor: int) -> np.ndarray:
         factors = np.full(n, factor, np.uint64)
         factors[0] = 1
         return np.multiply.accumulate(factors)
 
-    return up_to(base), up_to(pow(base, -1, 2**64))
+    return up_to(_BASE), up_to(pow(_BASE, -1, 2**64))
