@@ -88,24 +88,25 @@ def _column_generation(sizes: np.ndarray, need: np.ndarray, capacity: int) -> tu
     cost = np.ones(n)
     inverse = np.linalg.inv(basis)
     for step in range(40 * n):
-        prices, amounts = cost @ inverse, np.maximum(inverse @ need, 0)
+        # Sums of products: these matrices are too small for a threaded matrix product.
+        prices, amounts = (cost[:, None] * inverse).sum(axis=0), np.maximum((inverse * need).sum(axis=1), 0)
         surplus = int(prices.argmin())
         if prices[surplus] < -1e-9:
             enter, price = -np.eye(n)[surplus], 0.0
         else:
             enter, price = _knapsack(sizes, prices, capacity), 1.0
             # No packing needs fewer sequences than these bounds, so a small gap is as good as an optimum.
-            bound = max(sizes @ need / capacity, (prices @ need) / max(1.0, prices @ enter))
-            if cost @ amounts <= (1 + GAP) * bound:
+            bound = max((sizes * need).sum() / capacity, (prices * need).sum() / max(1.0, (prices * enter).sum()))
+            if (cost * amounts).sum() <= max((1 + GAP) * bound, bound + 1):
                 break
-        direction = inverse @ enter
+        direction = (inverse * enter).sum(axis=1)
         ratio = np.full(n, np.inf)
         np.divide(amounts, direction, out=ratio, where=direction > 1e-9)
         leave = int(ratio.argmin())
         if not np.isfinite(ratio[leave]):
             break
         basis[:, leave], cost[leave] = enter, price
-        if step % 50 == 49:
+        if step % 200 == 199:
             inverse = np.linalg.inv(basis)
         else:
             row = inverse[leave] / direction[leave]

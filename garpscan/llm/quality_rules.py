@@ -81,6 +81,16 @@ def apply_policy(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, rules: Sequ
     return ledger.withColumns({"kept": ~_failed(policy, rules), "policy": F.lit(policy.version)})
 
 
+def passing_documents(docs: DataFrame, policy: Policy = DEFAULT_POLICY, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text passes the policy."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    judged = apply_policy(rule_ledger(whole, "row", "text"), policy)
+    # The row number keeps the optimizer from moving the filter below the
+    # measurements, where it would work each of them out anew for every use.
+    numbered = judged.withColumn("number", F.monotonically_increasing_id())
+    return numbered.where("kept AND number >= 0").select("row.*")
+
+
 def ablations(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per rule of the policy: documents failing it, and documents that only it rejects.
 

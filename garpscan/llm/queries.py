@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from garpscan.llm import (
     jaccard_join,
     line_dedup,
+    nearest_vectors,
     packing,
     page_text,
     piece_spans,
@@ -86,3 +87,9 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, learned from the labelled documents that are not held out."""
     return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding, among all of them."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
