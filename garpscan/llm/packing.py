@@ -26,7 +26,9 @@ from garpscan.llm.tokens import ChunkTokenizer
 
 CLASSES = 128
 #: Column generation ends within this share of the linear program's lower bound.
-GAP = 0.002
+GAP = 0.004
+#: Steps of the simplex method per length class at most; every step leaves a packing that can be used.
+STEPS = 10
 #: Pieces ranked within one task.
 RANK_ROWS = 10_000
 
@@ -87,7 +89,7 @@ def _column_generation(sizes: np.ndarray, need: np.ndarray, capacity: int) -> tu
     basis = np.diag(capacity // sizes).astype(float)
     cost = np.ones(n)
     inverse = np.linalg.inv(basis)
-    for step in range(40 * n):
+    for step in range(STEPS * n):
         # Sums of products: these matrices are too small for a threaded matrix product.
         prices, amounts = (cost[:, None] * inverse).sum(axis=0), np.maximum((inverse * need).sum(axis=1), 0)
         surplus = int(prices.argmin())
