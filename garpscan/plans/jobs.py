@@ -124,26 +124,34 @@ def merge_landed_days(
     """Keep the bar table current from landed pages, one ``fetched_at`` increment at a time.
 
     After each increment every request day holds the records of its highest
-    complete attempt seen so far.  Progress is recorded per increment, so a
-    restart resumes after the last finished one; an increment processed
-    twice leaves the same table.
+    complete attempt seen so far.  What is new is told by the pages themselves:
+    those that no finished increment has logged, whenever they were fetched.
+    Every increment gets a number of its own, recorded once it is done, so a
+    restart takes up the pages of one that was stopped.
     """
     ensure_checkpoint_dir(spark)
-    bars_pages = pages.where(F.col("endpoint") == pg.BARS_ENDPOINT)
-    increments = increments if increments is not None else fetched_at_increments(bars_pages)
     landing = PageLanding(spark, work)
     progress = os.path.join(work, "progress")
-    done = set()
+    new = pages.where(F.col("endpoint") == pg.BARS_ENDPOINT)
+    done, last = [], -1
     if path_exists(spark, progress):
         # Finished increment numbers: one per increment, a short list.
-        done = {r["increment"] for r in spark.read.parquet(progress).select("increment").distinct().collect()}
-    for i, (lo, hi) in enumerate(increments):
-        if i in done:
+        rows = spark.read.schema("increment int, lo timestamp, hi timestamp").parquet(progress)
+        done = [r["increment"] for r in rows.select("increment").distinct().collect()]
+    if path_exists(spark, landing.log):
+        logged = spark.read.schema("response_id bigint, batch_id int").parquet(landing.log)
+        last = max([last, *done, *[r["batch_id"] for r in logged.select("batch_id").distinct().collect()]])
+        seen = logged.where(F.col("batch_id").isin(done)).select("response_id")
+        new = new.join(seen, "response_id", "left_anti").select(*pages.columns).checkpoint()
+    for lo, hi in increments if increments is not None else fetched_at_increments(new):
+        part = new.where((F.col("fetched_at") > F.lit(lo)) & (F.col("fetched_at") <= F.lit(hi)))
+        if part.isEmpty():
             continue
-        part = bars_pages.where((F.col("fetched_at") > F.lit(lo)) & (F.col("fetched_at") <= F.lit(hi)))
-        landing.process(part, i)
-        spark.createDataFrame([(i, lo, hi)], "increment int, lo timestamp, hi timestamp").write.mode(
+        last += 1
+        landing.process(part, last, done)
+        spark.createDataFrame([(last, lo, hi)], "increment int, lo timestamp, hi timestamp").write.mode(
             "append").parquet(progress)
+        done.append(last)
     no_pages = spark.createDataFrame([], schemas.API_RESPONSES)
     return landing.table(pg.BARS_ENDPOINT, landing_plan.bar_records(no_pages))
 

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from garpscan import schemas
 from garpscan.config import DEFAULT_CRITERIA, DEFAULT_WINDOWS, Criteria, ScreenWindows
 from garpscan.functions.numbers import is_finite
 from garpscan.operators.metrics import criteria_predicate
@@ -64,40 +65,34 @@ def monthly_as_of(fin: DataFrame, windows: ScreenWindows = DEFAULT_WINDOWS) -> D
     )
 
 
-def year_later_panel(
-    fin: DataFrame, bars: DataFrame, label: F.Column, windows: ScreenWindows = DEFAULT_WINDOWS
-) -> tuple[DataFrame, DataFrame]:
-    """Metrics at monthly dates, and pairs (metrics at t, ``label`` at t + 1 year).
+def year_later_pairs(
+    fin: DataFrame, bars: DataFrame, label: F.Column, as_of: dt.date, windows: ScreenWindows = DEFAULT_WINDOWS
+) -> DataFrame:
+    """Metrics at monthly dates with ``label`` twelve months later, all known by ``as_of``.
 
-    The panel is one set-based backtest over the month grid; the pairs are an
-    equi-join of the panel with itself shifted by ``year_days``.
+    A company without a filing a year later counts as not holding the label.
+    The panel is one set-based backtest over the month grid.
     """
-    grid = monthly_as_of(fin, windows).withColumn("run_id", F.monotonically_increasing_id())
-    panel = RunSet(fin, bars, grid, windows).metrics()
-    later = panel.select(
-        F.date_sub("as_of", windows.year_days).alias("as_of"), "Code", label.cast("double").alias("label")
-    )
-    return panel, panel.join(later, ["as_of", "Code"])
+    grid = monthly_as_of(fin, windows).where(F.col("as_of") <= F.lit(as_of))
+    panel = RunSet(fin, bars, grid.withColumn("run_id", F.monotonically_increasing_id()), windows).metrics()
+    # Month starts stay month starts, also across 29 February.
+    year_before = F.add_months("as_of", -12)
+    later = panel.select(year_before.alias("as_of"), "Code", label.cast("double").alias("label"))
+    followed = grid.select(year_before.alias("as_of"))
+    return panel.join(F.broadcast(followed), "as_of").join(later, ["as_of", "Code"], "left").fillna(0.0, ["label"])
 
 
-def year_later_model(
-    fin: DataFrame,
-    bars: DataFrame,
-    current: DataFrame,
-    features: tuple[str, ...],
-    label: F.Column,
-    windows: ScreenWindows = DEFAULT_WINDOWS,
-) -> DataFrame:
-    """Fit a logistic regression of ``label`` a year later on ``features`` now; score ``current``.
+def year_later_model(pairs: DataFrame, current: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Fit a logistic regression of a year-later label on ``features``; score ``current``.
 
-    Returns the current companies with ``probability``: the modelled chance
-    that ``label`` holds a year after their metrics.  Infinite or missing
+    Returns every current company with ``probability``: the modelled chance
+    that the label holds a year after its metrics.  Infinite or missing
     features are left out of training and give a null score.
     """
-    _, pairs = year_later_panel(fin, bars, label, windows)
-    scored_cols = ["Code", *features]
-    to_score = _finite_rows(current, features).select(*scored_cols)
-    return score(fit_chance(_finite_rows(pairs, features), features), to_score, scored_cols)
+    cols = ["Code", *features]
+    model = fit_chance(_finite_rows(pairs, features), features)
+    scored = score(model, _finite_rows(current, features).select(*cols), ["Code"])
+    return current.select(*cols).join(scored, "Code", "left")
 
 
 def fit_chance(train: DataFrame, features: tuple[str, ...]) -> PipelineModel | float | None:
@@ -124,19 +119,23 @@ def score(model: PipelineModel | float | None, rows: DataFrame, keep: list[str])
 
 
 def growth_persistence(
-    fin: DataFrame, bars: DataFrame, current: DataFrame, min_growth: float = 10.0,
+    fin: DataFrame, current: DataFrame, as_of: dt.date, min_growth: float = 10.0,
     windows: ScreenWindows = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Chance that a company growing both sales and operating profit by ``min_growth``% still does a year later."""
+    """Chance that a company growing both sales and operating profit by ``min_growth``% still does a year later.
+
+    Learned from companies that grew as much; growth needs no prices.
+    """
     growing = (F.col("Sales_growth") >= min_growth) & (F.col("OP_growth") >= min_growth)
-    cur = current.where(growing)
-    return year_later_model(fin, bars, cur, ("Sales_growth", "OP_growth"), F.coalesce(growing, F.lit(False)), windows)
+    no_bars = fin.sparkSession.createDataFrame([], schemas.DAILY_BARS)
+    pairs = year_later_pairs(fin, no_bars, F.coalesce(growing, F.lit(False)), as_of, windows)
+    return year_later_model(pairs.where(growing), current.where(growing), ("Sales_growth", "OP_growth"))
 
 
 def screen_pass_chance(
-    fin: DataFrame, bars: DataFrame, current: DataFrame, criteria: Criteria = DEFAULT_CRITERIA,
+    fin: DataFrame, bars: DataFrame, current: DataFrame, as_of: dt.date, criteria: Criteria = DEFAULT_CRITERIA,
     windows: ScreenWindows = DEFAULT_WINDOWS,
 ) -> DataFrame:
     """Chance that each company passes the five-limit screen a year after its current metrics."""
     passes = F.coalesce(criteria_predicate(criteria), F.lit(False))
-    return year_later_model(fin, bars, current, PEER_FEATURES, passes, windows)
+    return year_later_model(year_later_pairs(fin, bars, passes, as_of, windows), current, PEER_FEATURES)

@@ -534,16 +534,21 @@ def peer_clusters(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     return models.peer_clusters(company_metrics(spark, data_dir, as_of))
 
 
-def growth_persistence_model(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+#: The models learn from what followed a year after earlier filings, so they need a late date.
+DEFAULT_MODEL_AS_OF = dt.date(2025, 3, 4)
+
+
+def growth_persistence_model(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_MODEL_AS_OF
+) -> DataFrame:
     """Chance that today's growing companies still grow 10% a year later."""
-    t = Tables(spark, data_dir)
-    return models.growth_persistence(t.fin_summary, t.daily_bars, company_metrics(spark, data_dir, as_of))
+    return models.growth_persistence(Tables(spark, data_dir).fin_summary, yoy_growth(spark, data_dir, as_of), as_of)
 
 
-def screen_pass_model(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def screen_pass_model(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_MODEL_AS_OF) -> DataFrame:
     """Chance that each company passes the default screen a year after ``as_of``."""
     t = Tables(spark, data_dir)
-    return models.screen_pass_chance(t.fin_summary, t.daily_bars, company_metrics(spark, data_dir, as_of))
+    return models.screen_pass_chance(t.fin_summary, t.daily_bars, company_metrics(spark, data_dir, as_of), as_of)
 
 
 ALL.update({

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,12 +131,15 @@ class PageLanding:
     Pages are logged per batch (idempotently, by batch id).  After each batch
     the verdicts of the days it touched are recomputed from the logged pages'
     flags; records of newly accepted fetches are written to partitions keyed by
-    ``(request_date, attempt)`` and the manifest of accepted fetches -- one row
-    per endpoint and day -- is rewritten.  Readers join records with the
-    manifest, so a superseded or revoked fetch disappears without deleting
-    files.
+    ``(request_date, attempt)``, and the manifest gets a row per touched endpoint
+    and day with its accepted attempt, or none.  The manifest is only appended
+    to and its newest row per day counts, so a stop at any moment leaves the
+    last finished state readable.  Readers join records with it, so a superseded
+    or revoked fetch disappears without deleting files.
     """
 
+    MANIFEST = "endpoint string, request_date date, attempt int, version long"
+
     def __init__(self, spark: SparkSession, work: str):
         self.spark, self.work = spark, work
         self.log = os.path.join(work, "pages_log")
@@ -145,7 +149,8 @@ class PageLanding:
             pg.BARS_ENDPOINT: os.path.join(work, "bars"),
         }
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int, finished: Collection[int] | None = None) -> None:
+        """Land one batch.  With ``finished``, pages logged by other batches that never ended are ignored."""
         spark = self.spark
         # The log is partitioned by endpoint, request day and batch: replaying a
         # batch replaces exactly its own partitions, and re-judging a day reads
@@ -162,6 +167,8 @@ class PageLanding:
         if undated:
             on_dates = on_dates | F.col("request_date").isNull()
         logged = spark.read.parquet(self.log).where(F.col("ep").isin(eps) & on_dates)
+        if finished is not None:
+            logged = logged.where(F.col("batch_id").isin([*finished, batch_id]))
         logged = logged.select(*schemas.API_RESPONSES.fieldNames())
         days_b = F.broadcast(days)
         touched = logged.join(days_b, logged["endpoint"].eqNullSafe(days_b["endpoint"])
@@ -173,16 +180,17 @@ class PageLanding:
             rows = (landing.disclosure_records if endpoint == pg.FINS_ENDPOINT else landing.bar_records)(chosen)
             if not rows.isEmpty():
                 write_results(rows, path, partition_by=["request_date", "attempt"])
-        if _exists(spark, self.manifest):
-            old = spark.read.parquet(self.manifest)
-            untouched = old.join(days_b, old["endpoint"].eqNullSafe(days_b["endpoint"])
-                                 & old["request_date"].eqNullSafe(days_b["request_date"]), "left_anti")
-            manifest = untouched.unionByName(accepted_now)
-        else:
-            manifest = accepted_now
-        # The manifest (one row per endpoint and day) is read and replaced here,
-        # so its new version is checkpointed before the old one is overwritten.
-        manifest.checkpoint().write.mode("overwrite").parquet(self.manifest)
+        now = F.broadcast(accepted_now.withColumnRenamed("endpoint", "e").withColumnRenamed("request_date", "d"))
+        entries = days.join(
+            now, days["endpoint"].eqNullSafe(now["e"]) & days["request_date"].eqNullSafe(now["d"]), "left"
+        ).select("endpoint", "request_date", "attempt", F.lit(batch_id).cast("long").alias("version"))
+        entries.write.mode("append").parquet(self.manifest)
+
+    def accepted(self) -> DataFrame:
+        """The accepted fetch of every endpoint and day that has one."""
+        entries = self.spark.read.schema(self.MANIFEST).parquet(self.manifest)
+        newest = entries.groupBy("endpoint", "request_date").agg(F.max_by("attempt", "version").alias("attempt"))
+        return newest.where("attempt IS NOT NULL")
 
     def table(self, endpoint: str, empty: DataFrame) -> DataFrame:
         """The endpoint's rows of accepted fetches (``empty`` gives the columns)."""
@@ -191,7 +199,7 @@ class PageLanding:
         if not (_exists(spark, path) and _exists(spark, self.manifest)):
             return empty
         columns = empty.columns
-        acc = spark.read.parquet(self.manifest).where(F.col("endpoint") == endpoint).drop("endpoint")
+        acc = self.accepted().where(F.col("endpoint") == endpoint).drop("endpoint")
         rows = spark.read.parquet(path)
         return rows.join(F.broadcast(acc), ["request_date", "attempt"], "left_semi").select(*columns)
 

@@ -6,7 +6,9 @@ import math
 
 from pyspark.sql import functions as F
 
+from garpscan.plans import models
 from garpscan.plans import queries as q
+from garpscan.sources.tables import Tables
 
 
 def test_peer_clusters_cover_finite_companies(spark, sf001):
@@ -34,11 +36,26 @@ def test_peer_clusters_group_similar_companies(spark):
     assert got["L0"] != got["H0"]
 
 
-def test_models_give_probabilities(spark, sf001):
-    for fn in (q.growth_persistence_model, q.screen_pass_model):
-        for r in fn(spark, sf001).collect():
-            p = r["probability"]
-            assert p is None or (0.0 <= p <= 1.0 and not math.isnan(p))
+def test_models_score_every_current_company(spark, sf001):
+    current = q.company_metrics(spark, sf001, q.DEFAULT_MODEL_AS_OF)
+    growing = current.where("Sales_growth >= 10 AND OP_growth >= 10")
+    for fn, companies in ((q.growth_persistence_model, growing), (q.screen_pass_model, current)):
+        rows = fn(spark, sf001).collect()
+        assert sorted(r["Code"] for r in rows) == sorted(r["Code"] for r in companies.collect())
+        chances = [r["probability"] for r in rows if r["probability"] is not None]
+        assert chances and all(0.0 <= p <= 1.0 and not math.isnan(p) for p in chances)
+
+
+def test_pairs_are_known_by_the_date_and_cross_a_leap_day(spark, sf001):
+    tables = Tables(spark, sf001)
+    label = F.coalesce(F.col("Sales_growth") > 0, F.lit(False))
+    as_of = q.DEFAULT_MODEL_AS_OF
+    pairs = models.year_later_pairs(tables.fin_summary, tables.daily_bars, label, as_of)
+    starts = {r["as_of"] for r in pairs.select("as_of").distinct().collect()}
+    assert starts and all(d.day == 1 and d.replace(year=d.year + 1) <= as_of for d in starts)
+    assert pairs.where("label IS NULL").count() == 0
+    early = models.year_later_pairs(tables.fin_summary, tables.daily_bars, label, q.DEFAULT_AS_OF)
+    assert early.count() == 0
 
 
 def test_chance_model_holds_out_well(spark):

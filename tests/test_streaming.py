@@ -69,6 +69,29 @@ def test_merge_landed_days_is_independent_of_increments(spark, tables, scratch_d
     _same(batch, whole)
 
 
+def test_merge_takes_up_pages_that_arrive_after_a_restart(spark, tables, scratch_dir):
+    pages = tables.api_responses
+    work = os.path.join(scratch_dir, "m3")
+    merge_landed_days(spark, pages.where("response_id % 2 = 0"), work)
+    _same(landing.bar_records(pages), merge_landed_days(spark, pages, work))
+    _same(landing.bar_records(pages), merge_landed_days(spark, pages, work))
+
+
+def test_merge_resumes_after_a_stop_before_the_manifest(spark, tables, scratch_dir, monkeypatch):
+    work = os.path.join(scratch_dir, "m4")
+    merge_landed_days(spark, tables.api_responses.where("fetched_at < '2024-10-10'"), work)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(streams.pg, "accepted_fetches", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_landed_days(spark, tables.api_responses, work)
+    everything = [(dt.datetime(2000, 1, 1), dt.datetime(2100, 1, 1))]
+    _same(landing.bar_records(tables.api_responses), merge_landed_days(spark, tables.api_responses, work, everything))
+
+
 def test_stream_screen_on_arrival_equals_screen(spark, sf001, tables, scratch_dir):
     fin_src, bars_src = os.path.join(scratch_dir, "f"), os.path.join(scratch_dir, "b")
     _split(tables.fin_summary, fin_src, 2)
