@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from garpscan.session import checkpoint_root
 
+#: Documents that a worker holds with their results at a time: long texts make Spark's own batches large.
+BATCH_ROWS = 1000
+
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
@@ -24,12 +27,12 @@ def keep(df: DataFrame, path: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df``."""
+    """Apply ``fn`` to the rows of ``df``, ``BATCH_ROWS`` at a time."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield fn(batch)
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                yield fn(batch.slice(start, BATCH_ROWS))
 
     return df.mapInArrow(each, schema)
 
