@@ -182,15 +182,15 @@ def landed_inputs(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "request_date") -> None:
-    """Write (or rewrite) a table partitioned by day; rerunning replaces the same days."""
-    write_results(df.repartition(day_col), path, partition_by=[day_col])
+    """Write a whole table partitioned by day; a rerun leaves no day that has no rows any more."""
+    write_results(df.repartition(day_col), path, partition_by=[day_col], replace_partitions=False)
 
 
 def land_pages(pages: DataFrame, endpoint: str, out_dir: str) -> DataFrame:
     """Ingest one endpoint: write its table by request day and quarantine rejected pages.
 
-    Returns the landed rows read back from the written table.  Rerunning on the
-    same input rewrites the same partitions, so the table does not grow.
+    Returns the landed rows read back from the written table, which a rerun
+    replaces as a whole.
     """
     ep = pages.where(F.col("endpoint") == endpoint)
     rows = {pg.FINS_ENDPOINT: disclosure_records, pg.BARS_ENDPOINT: bar_records}[endpoint](pages)

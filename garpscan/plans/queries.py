@@ -132,28 +132,23 @@ def landed_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_disclosure_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Disclosure rows of accepted filing fetches; written by day when ``out_dir`` is given."""
-    p = Tables(spark, data_dir).api_responses
-    if out_dir:
-        return landing.land_pages(p, pages.FINS_ENDPOINT, out_dir)
-    return landing.disclosure_records(p)
+    """Disclosure rows of accepted filing fetches, written by request day with a quarantine of rejected pages."""
+    out_dir = out_dir or job_dir(spark, "land_disclosure_pages", data_dir)
+    return landing.land_pages(Tables(spark, data_dir).api_responses, pages.FINS_ENDPOINT, out_dir)
 
 
 def land_bar_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bar rows of accepted price fetches; written by day when ``out_dir`` is given."""
-    p = Tables(spark, data_dir).api_responses
-    if out_dir:
-        return landing.land_pages(p, pages.BARS_ENDPOINT, out_dir)
-    return landing.bar_records(p)
+    """Bar rows of accepted price fetches, written by request day with a quarantine of rejected pages."""
+    out_dir = out_dir or job_dir(spark, "land_bar_pages", data_dir)
+    return landing.land_pages(Tables(spark, data_dir).api_responses, pages.BARS_ENDPOINT, out_dir)
 
 
 def land_master_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The company master from the accepted master fetch; fails when none is complete."""
+    """Write the company master from the accepted master fetch; fails when none is complete."""
     master = landing.master_records(Tables(spark, data_dir).api_responses)
-    if out_dir:
-        master.write.mode("overwrite").parquet(f"{out_dir}/master")
-        return spark.read.parquet(f"{out_dir}/master")
-    return master
+    path = f"{out_dir or job_dir(spark, 'land_master_pages', data_dir)}/master"
+    master.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,12 +205,11 @@ ALL.update({
 
 
 def quarantine_unparsable_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Filing measures whose text is present but not a number; written when ``out_dir`` is given."""
+    """Write the quarantine of filing measures whose text is present but not a number."""
     bad = audits.quarantine_unparsable_measures(Tables(spark, data_dir).fin_summary)
-    if out_dir:
-        bad.write.mode("overwrite").parquet(f"{out_dir}/measure_quarantine")
-        return spark.read.parquet(f"{out_dir}/measure_quarantine")
-    return bad
+    path = f"{out_dir or job_dir(spark, 'quarantine_unparsable_measures', data_dir)}/measure_quarantine"
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def measure_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,23 +229,20 @@ def master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_daily_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One typed bar per company and day; written partitioned by Date when ``out_dir`` is given."""
+    """One typed bar per company and day, written partitioned by Date."""
     curated = audits.curate_daily_bars(Tables(spark, data_dir).daily_bars)
-    if out_dir:
-        path = f"{out_dir}/curated_bars"
-        curated.repartition("Date").write.mode("overwrite").partitionBy("Date").parquet(path)
-        return spark.read.parquet(path).select(*curated.columns)
-    return curated
+    path = f"{out_dir or job_dir(spark, 'curate_daily_bars', data_dir)}/curated_bars"
+    curated.repartition("Date").write.mode("overwrite").partitionBy("Date").parquet(path)
+    return spark.read.parquet(path).select(*curated.columns)
 
 
 def curate_fin_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed filings, one per seq; null-code rows go to a quarantine table when writing."""
+    """Write typed filings, one per seq, and a quarantine of rows without a code."""
     typed, quarantine = audits.curate_fin_summary(Tables(spark, data_dir).fin_summary)
-    if out_dir:
-        typed.write.mode("overwrite").parquet(f"{out_dir}/filings")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/filings_quarantine")
-        return spark.read.parquet(f"{out_dir}/filings")
-    return typed
+    out_dir = out_dir or job_dir(spark, "curate_fin_summary", data_dir)
+    typed.write.mode("overwrite").parquet(f"{out_dir}/filings")
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/filings_quarantine")
+    return spark.read.parquet(f"{out_dir}/filings")
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
