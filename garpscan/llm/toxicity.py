@@ -35,7 +35,7 @@ MAX_TERMS = 4096
 #: How much likelier a term must make its label (half the G statistic) to be used.
 LEAST_GAIN = 6.0
 NEAREST = 15
-BLOCK = 64
+BLOCK = 1024
 #: Weight of the overall share among the votes.
 PRIOR_VOTE = 0.5
 #: Shortest and longest word beginning that can be a term.
