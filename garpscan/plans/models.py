@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garpscan import schemas
@@ -21,35 +21,40 @@ from garpscan.plans.backtest import RunSet
 PEER_FEATURES = ("PER", "PBR", "ROE", "Sales_growth", "OP_growth")
 
 
-def _finite_rows(df: DataFrame, cols) -> DataFrame:
+def _all_finite(cols) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & is_finite(c)
-    return df.where(cond)
+    return cond
+
+
+def _finite_rows(df: DataFrame, cols) -> DataFrame:
+    return df.where(_all_finite(cols))
 
 
 def peer_clusters(metrics: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster companies on standardised valuation, profitability and growth (k-means).
 
-    Only companies with all five metrics finite take part; each gets a
-    ``cluster`` and its distance-ranked position is left to the caller.
+    Every company is returned.  Those with all five metrics finite get a
+    ``cluster``; the others have no place among them and get null.
     Training is distributed (Spark ML k-means over the feature vectors).
     """
-    rows = _finite_rows(metrics, PEER_FEATURES).select("Code", *PEER_FEATURES)
+    companies = metrics.select("Code", *PEER_FEATURES)
+    rows = _finite_rows(companies, PEER_FEATURES)
+    unplaced = companies.where(~_all_finite(PEER_FEATURES)).select(
+        "Code", F.lit(None).cast("int").alias("cluster"), *PEER_FEATURES
+    )
     n = rows.count()
-    schema = "Code string, cluster int, " + ", ".join(f"{c} double" for c in PEER_FEATURES)
-    if n == 0:
-        return rows.sparkSession.createDataFrame([], schema)
     if min(k, n) < 2:
         # One company (or k = 1) forms a single cluster; k-means needs k >= 2.
-        return rows.select("Code", F.lit(0).alias("cluster"), *PEER_FEATURES)
+        return rows.select("Code", F.lit(0).alias("cluster"), *PEER_FEATURES).unionByName(unplaced)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(PEER_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(rows)
-    return model.transform(rows).select("Code", F.col("cluster").cast("int"), *PEER_FEATURES)
+    placed = pipeline.fit(rows).transform(rows)
+    return placed.select("Code", F.col("cluster").cast("int"), *PEER_FEATURES).unionByName(unplaced)
 
 
 def monthly_as_of(fin: DataFrame, windows: ScreenWindows = DEFAULT_WINDOWS) -> DataFrame:

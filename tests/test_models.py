@@ -1,4 +1,4 @@
-"""Learned views: cluster labels cover every finite company; chances are probabilities."""
+"""Learned views: every company is listed with its peers' cluster; chances are probabilities."""
 
 from __future__ import annotations
 
@@ -11,15 +11,25 @@ from garpscan.plans import queries as q
 from garpscan.sources.tables import Tables
 
 
-def test_peer_clusters_cover_finite_companies(spark, sf001):
-    metrics = q.company_metrics(spark, sf001)
-    finite = metrics.where(" AND ".join(
-        f"{c} IS NOT NULL AND NOT isnan({c}) AND abs({c}) != double('inf')"
-        for c in ("PER", "PBR", "ROE", "Sales_growth", "OP_growth")))
-    clusters = q.peer_clusters(spark, sf001)
-    assert clusters.count() == finite.count()
-    assert clusters.where(F.col("cluster").isNull()).count() == 0
-    assert clusters.select("cluster").distinct().count() <= 5
+def test_peer_clusters_cover_every_company(spark, sf001):
+    companies = q.company_metrics(spark, sf001).collect()
+    features = ("PER", "PBR", "ROE", "Sales_growth", "OP_growth")
+    finite = {r["Code"] for r in companies if all(r[c] is not None and math.isfinite(r[c]) for c in features)}
+    assert 0 < len(finite) < len(companies)
+    clusters = q.peer_clusters(spark, sf001).collect()
+    assert sorted(r["Code"] for r in clusters) == sorted(r["Code"] for r in companies)
+    assert {r["Code"] for r in clusters if r["cluster"] is not None} == finite
+    assert len({r["cluster"] for r in clusters} - {None}) <= 5
+
+
+def test_peer_clusters_keep_companies_without_a_complete_peer(spark):
+    # Invented companies: none, then one, with all five metrics.
+    schema = "Code string, PER double, PBR double, ROE double, Sales_growth double, OP_growth double"
+    partial = [("A", None, 1.0, 1.0, 1.0, 1.0), ("B", 1.0, 1.0, 1.0, float("inf"), 1.0)]
+    for rows, expected in ((partial, {"A": None, "B": None}),
+                           ([*partial, ("C", 1.0, 1.0, 1.0, 1.0, 1.0)], {"A": None, "B": None, "C": 0})):
+        got = models.peer_clusters(spark.createDataFrame(rows, schema)).collect()
+        assert {r["Code"]: r["cluster"] for r in got} == expected
 
 
 def test_peer_clusters_group_similar_companies(spark):
