@@ -88,7 +88,7 @@ def _column_generation(sizes: np.ndarray, need: np.ndarray, capacity: int) -> tu
     n = len(sizes)
     basis = np.diag(capacity // sizes).astype(float)
     cost = np.ones(n)
-    inverse = np.linalg.inv(basis)
+    inverse = np.diag(1 / basis.diagonal())
     for step in range(STEPS * n):
         # Sums of products: these matrices are too small for a threaded matrix product.
         prices, amounts = (cost[:, None] * inverse).sum(axis=0), np.maximum((inverse * need).sum(axis=1), 0)
@@ -109,12 +109,30 @@ def _column_generation(sizes: np.ndarray, need: np.ndarray, capacity: int) -> tu
             break
         basis[:, leave], cost[leave] = enter, price
         if step % 200 == 199:
-            inverse = np.linalg.inv(basis)
+            inverse = _inverse(basis)
         else:
             row = inverse[leave] / direction[leave]
             inverse = inverse - np.outer(direction, row)
             inverse[leave] = row
-    return basis, np.maximum(np.linalg.solve(basis, need), 0)
+    return basis, np.maximum((_inverse(basis) * need).sum(axis=1), 0)
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by elimination.
+
+    A threaded factorisation can wait forever in a process that has started a
+    JVM, and these matrices are too small to need one.
+    """
+    n = len(matrix)
+    rows = np.hstack([matrix, np.eye(n)])
+    for i in range(n):
+        largest = i + int(np.abs(rows[i:, i]).argmax())
+        rows[[i, largest]] = rows[[largest, i]]
+        rows[i] /= rows[i, i]
+        others = rows[:, i].copy()
+        others[i] = 0
+        rows -= others[:, None] * rows[i]
+    return rows[:, n:]
 
 
 def _knapsack(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
