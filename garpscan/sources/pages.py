@@ -30,6 +30,11 @@ FINS_ENDPOINT = "/fins/summary"
 BARS_ENDPOINT = "/equities/bars/daily"
 MASTER_ENDPOINT = "/listed/info"
 
+# A JSON text up to and including its next number outside of strings.
+_NEXT_NUMBER = r'\G((?:[^"\-\d]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+\-]*+)'
+# How a number is carried through the JSON parser: as a string behind a null character.
+_CARRIED_NUMBER = r'"\\u0000([^"]*)"'
+
 # Reasons a fetch is not complete, in the order they are checked.
 REASONS = ("http_error", "bad_json", "page_gap", "unfinished")
 
@@ -142,14 +147,20 @@ def unpack_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of each page's list: ``pos`` (0-based) and ``record`` (JSON text).
 
     ``record`` keeps the element's keys in delivered order, written compactly:
-    the list is taken as raw text and split into its elements' texts.
+    the list is taken as raw text and split into its elements' texts.  The
+    parser would respell numbers ('1.50' as '1.5'), so they pass it as strings
+    and get their own text back.
     """
     p = parse_pages(pages)
-    raw_list = F.from_json("body", "map<string,string>")[F.col("list_key")]
+    carried = F.regexp_replace("body", _NEXT_NUMBER, r'$1"\\u0000$2"')
+    raw_list = F.from_json(carried, "map<string,string>")[F.col("list_key")]
     return p.select(
         "response_id", "endpoint", "request_date", "attempt", "page_no", *keep,
         F.posexplode(F.from_json(raw_list, "array<string>")).alias("pos", "record"),
-    ).withColumn("pos", F.col("pos").cast("int"))
+    ).withColumns({
+        "pos": F.col("pos").cast("int"),
+        "record": F.regexp_replace("record", _CARRIED_NUMBER, "$1"),
+    })
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
@@ -166,7 +177,8 @@ def with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     schema, so a close delivered as the JSON number ``1234.5`` gives '1234.5'.
     """
     schema = ", ".join(f"`{f}` string" for f in fields)
-    return records.withColumn("rec", F.from_json("record", f"struct<{schema}>"))
+    as_text = F.regexp_replace("record", _NEXT_NUMBER, '$1"$2"')
+    return records.withColumn("rec", F.from_json(as_text, f"struct<{schema}>"))
 
 
 def record_field(name: str) -> Column:

@@ -9,7 +9,7 @@ import datetime as dt
 import json
 
 from garpscan import schemas
-from garpscan.plans.landing import complete_chains, disclosure_records
+from garpscan.plans.landing import bar_records, complete_chains, disclosure_records
 from garpscan.sources.pages import unpack_pages
 
 D = dt.date.fromisoformat
@@ -61,6 +61,25 @@ def test_json_numbers_keep_their_text(spark):
     assert row["EPS"] == "12.5"
 
 
+def test_numbers_are_landed_as_written_in_both_feeds(spark):
+    written = ["1.50", "12345678.5", "1e3", "-0.10", "100000000000000000000", "7"]
+    record = ",".join(f'"{name}":{x}' for name, x in zip(("O", "H", "L", "C", "Vo", "AdjC"), written, strict=True))
+    told = '"Code":"a\\"1.50, 2-3","note":[1.50,{"x":2.0}],"UL":null,"LL":true'
+    body = f'{{"n": 1.0, "data": [{{{record},{told}}}], "pagination_key": ""}}'
+    filing = '{"data":[{"Code":"F","Sales":12345678.50,"OP":-1E+2,"EPS":"1.50"}]}'
+    ts = dt.datetime(2024, 8, 20, 1, 0)
+    rows = [(1, "/equities/bars/daily", D("2024-08-19"), 1, 1, 200, body, ts),
+            (2, "/fins/summary", D("2024-08-19"), 1, 1, 200, filing, ts)]
+    pages = spark.createDataFrame(rows, schemas.API_RESPONSES)
+    bar = bar_records(pages).first()
+    assert [bar[c] for c in ("O", "H", "L", "C", "Vo", "AdjC")] == written
+    assert (bar["Code"], bar["UL"], bar["LL"]) == ('a"1.50, 2-3', None, "true")
+    disclosure = disclosure_records(pages).first()
+    assert [disclosure[c] for c in ("Sales", "OP", "EPS")] == ["12345678.50", "-1E+2", "1.50"]
+    unpacked = unpack_pages(pages).where("response_id = 1").first()["record"]
+    assert unpacked == f"{{{record},{told}}}"
+
+
 def test_unpack_ignores_outcome_and_round_trips_records(spark):
     out = unpack_pages(pages_df(spark)).collect()
     got = sorted(json.loads(r["record"])["Code"] for r in out)
