@@ -14,6 +14,7 @@ from garpscan.llm import (
     packing,
     page_text,
     piece_spans,
+    quality_classifier,
     quality_rules,
     substring_dedup,
     toxicity,
@@ -93,3 +94,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding, among all of them."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labelled documents that are not held out."""
+    return quality_classifier.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
