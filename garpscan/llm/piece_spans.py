@@ -56,7 +56,8 @@ class PieceEncoder:
 
     def encode(self, text: str) -> Spans:
         """The ids, and where each piece starts and ends in the text's UTF-8 bytes."""
-        if not self.by_word or not text or text[0] == " " or "  " in text or MARK in text or "\0" in text:
+        outer_space = text[:1] == " " or text[-1:] == " "
+        if not self.by_word or not text or outer_space or "  " in text or MARK in text or "\0" in text:
             return self.encode_whole(text)
         words = f" {text}".replace(" ", "\0 ").split("\0")[1:]
         try:

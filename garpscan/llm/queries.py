@@ -17,6 +17,7 @@ from garpscan.llm import (
     quality_classifier,
     quality_rules,
     substring_dedup,
+    token_alignment,
     toxicity,
     url_filter,
 )
@@ -99,3 +100,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from the labelled documents that are not held out."""
     return quality_classifier.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document cover each other."""
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_documents(_table(spark, data_dir, "documents"), *files)

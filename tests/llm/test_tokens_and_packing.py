@@ -83,3 +83,9 @@ def test_pieces_ids_spans_and_round_trip_equal_the_library(spark):
         assert got[i]["ids"] == [p.id for p in pieces]
         assert list(zip(got[i]["starts"], got[i]["ends"], strict=True)) == [(p.begin, p.end) for p in pieces]
         assert got[i]["decoded"] == model.decode([p.id for p in pieces])
+
+
+def test_a_space_at_the_end_is_kept_when_all_words_are_known():
+    encoder = piece_spans.PieceEncoder(tokenizer_file("piece_bpe_32k.model"))
+    for text in ("two words", "two words "):
+        assert encoder.encode(text)[0].tolist() == encoder.model.encode(text)
