@@ -63,13 +63,18 @@ _NO_LINKS = np.zeros(0, np.int64)
 EDGE = Fragment(_NO_TOKENS, b"", _NO_LINKS, np.zeros(3, np.int64), _NO_TOKENS)
 
 
+def unread(tokens: np.ndarray) -> Fragment:
+    """The fragment of tokens whose common ends are left to be found when it is composed."""
+    return Fragment(tokens, None, _NO_LINKS, EDGE.sizes, _NO_TOKENS)
+
+
 def fragment(tokens: np.ndarray, starts: tuple[int, int] = (0, 0)) -> Fragment:
     """The fragment of neighbouring tokens of both sides, whose first tokens start at the given bytes."""
     sides = [tokens[tokens[:, 0] == side] for side in (0, 1)]
     ends = [start + np.cumsum(side[:, 2]) for start, side in zip(starts, sides, strict=True)]
-    common = np.intersect1d(*ends)
+    common = _shared(*ends)
     if not len(common):
-        return Fragment(tokens, None, _NO_LINKS, np.zeros(3, np.int64), _NO_TOKENS)
+        return unread(tokens)
     first, last = ([np.searchsorted(e, at, "right") for e in ends] for at in (common[0], common[-1]))
     head, inner, tail = (
         [side[a:b] for side, a, b in zip(sides, low, high, strict=True)]
@@ -85,7 +90,7 @@ def compose(left: Fragment, right: Fragment) -> Fragment:
         return left._replace(**{open_end: np.concatenate([getattr(left, open_end), right.head])})
     if left.closed is None:
         return right._replace(head=np.concatenate([left.head, right.head]))
-    between = np.concatenate([left.tail, right.head])
+    between = np.concatenate([left.tail, right.head]) if len(right.head) else left.tail
     text, links, sizes = _close(*(between[between[:, 0] == side] for side in (0, 1)))
     return Fragment(
         left.head,
@@ -96,12 +101,17 @@ def compose(left: Fragment, right: Fragment) -> Fragment:
     )
 
 
+def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What two rising series have in common."""
+    return a[np.searchsorted(b, a, "right") > np.searchsorted(b, a, "left")]
+
+
 def _close(a: np.ndarray, b: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     """Groups as text, links and sizes of two sides that start and end at the same bytes."""
     if not len(a):
         return b"", _NO_LINKS, np.zeros(3, np.int64)
     a_ends, b_ends = np.cumsum(a[:, 2]), np.cumsum(b[:, 2])
-    common = np.intersect1d(a_ends, b_ends)
+    common = _shared(a_ends, b_ends)
     # Sides take turns within a group; the sign after each token tells what follows it.
     turn = np.concatenate([2 * np.searchsorted(common, a_ends), 2 * np.searchsorted(common, b_ends) + 1])
     order = np.argsort(turn, kind="stable")
@@ -153,13 +163,15 @@ class TokenPair:
     def tokens(self, chunk: str) -> np.ndarray | None:
         """The tokens of a chunk that starts with a space, as rows (side, id, bytes); None if they do not spell it."""
         found = np.frombuffer(self.plain.encode(chunk), "<u4"), self.pieces.encode(chunk[1:])[0]
-        spelling, rows = chunk.encode(), []
+        spelling, rows, start = chunk.encode(), np.zeros((sum(map(len, found)), 3), np.int64), 0
         for side, ids in enumerate(found):
             spelled = self.spelled[side]
             if b"".join([spelled[i] for i in ids.tolist()]) != spelling:
                 return None
-            rows.append(np.column_stack([np.full(len(ids), side), ids, self.lengths[side][ids]]).astype(np.int64))
-        return np.concatenate(rows)
+            part = rows[start : start + len(ids)]
+            part[:, 0], part[:, 1], part[:, 2] = side, ids, self.lengths[side][ids]
+            start += len(ids)
+        return rows
 
 
 def chunks(text: str, size: int) -> list[str]:
@@ -228,7 +240,7 @@ def align_documents(
         both, rows = TokenPair.load(ranks_file, model_file), []
         for doc, text in _rows(batch):
             tokens = both.tokens(f" {text}") if text else None
-            rows.append(_finished(doc, tokens is not None, EDGE if tokens is None else fragment(tokens)))
+            rows.append(_finished(doc, tokens is not None, EDGE if tokens is None else unread(tokens)))
         return _batch(rows, _DOCUMENTS)
 
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
