@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Labels of the digest, in the data provider's language: the header prefix and
-# count suffix, the sentence sent when nothing matches, and the two growth labels.
-HEADER_PREFIX = "【割安成長株スクリーニング】"
-HEADER_SUFFIX = "銘柄"
-NO_MATCHES = "本日の該当銘柄なし"
-SALES_GROWTH_LABEL = "売上成長"
-OP_GROWTH_LABEL = "営業利益成長"
-CURRENCY = "¥"
+
+@dataclass(frozen=True)
+class DigestLabels:
+    """The fixed texts of a digest; the defaults are in the data provider's language."""
+
+    header: str = "【割安成長株スクリーニング】"
+    count_unit: str = "銘柄"
+    no_matches: str = "本日の該当銘柄なし"
+    currency: str = "¥"
+    per: str = "PER"
+    pbr: str = "PBR"
+    roe: str = "ROE"
+    sales_growth: str = "売上成長"
+    op_growth: str = "営業利益成長"
+
+
+DEFAULT_LABELS = DigestLabels()
 
 
 def _col(c: Column | str) -> Column:
@@ -38,42 +49,33 @@ def grouped_whole(x: Column | str) -> Column:
     return _infinity_as_text(F.format_number(_col(x), 0))
 
 
-def entry_text(
-    code: Column | str = "Code",
-    name: Column | str = "CompanyName",
-    price: Column | str = "Price",
-    per: Column | str = "PER",
-    pbr: Column | str = "PBR",
-    roe: Column | str = "ROE",
-    sales_growth: Column | str = "Sales_growth",
-    op_growth: Column | str = "OP_growth",
-) -> Column:
-    """The two digest lines of one screened company.
+def entry_text(labels: DigestLabels = DEFAULT_LABELS) -> Column:
+    """The two digest lines of one screened company, from the result's columns.
 
     ``<Code> <CompanyName> ¥<Price>`` then
     ``  PER:<x.x> PBR:<x.xx> ROE:<x.x>% 売上成長:<x.x>% 営業利益成長:<x.x>%``.
     A null name prints as nothing.
     """
     return F.concat(
-        _col(code), F.lit(" "), F.coalesce(_col(name), F.lit("")),
-        F.lit(" " + CURRENCY), grouped_whole(price),
-        F.lit("\n  PER:"), fixed(per, 1),
-        F.lit(" PBR:"), fixed(pbr, 2),
-        F.lit(" ROE:"), fixed(roe, 1),
-        F.lit(f"% {SALES_GROWTH_LABEL}:"), fixed(sales_growth, 1),
-        F.lit(f"% {OP_GROWTH_LABEL}:"), fixed(op_growth, 1),
+        F.col("Code"), F.lit(" "), F.coalesce("CompanyName", F.lit("")),
+        F.lit(f" {labels.currency}"), grouped_whole("Price"),
+        F.lit(f"\n  {labels.per}:"), fixed("PER", 1),
+        F.lit(f" {labels.pbr}:"), fixed("PBR", 2),
+        F.lit(f" {labels.roe}:"), fixed("ROE", 1),
+        F.lit(f"% {labels.sales_growth}:"), fixed("Sales_growth", 1),
+        F.lit(f"% {labels.op_growth}:"), fixed("OP_growth", 1),
         F.lit("%"),
     )
 
 
-def digest_body(n_matches: Column, entries: Column) -> Column:
+def digest_body(n_matches: Column, entries: Column, labels: DigestLabels = DEFAULT_LABELS) -> Column:
     """Header with the count, a blank line, then the entries; or the no-match sentence.
 
     ``entries`` is an array of entry texts already in report order.
     """
-    return F.when(n_matches == 0, F.lit(NO_MATCHES)).otherwise(
+    return F.when(n_matches == 0, F.lit(labels.no_matches)).otherwise(
         F.concat(
-            F.lit(HEADER_PREFIX), n_matches.cast("string"), F.lit(HEADER_SUFFIX + "\n\n"),
+            F.lit(labels.header), n_matches.cast("string"), F.lit(f"{labels.count_unit}\n\n"),
             F.array_join(entries, "\n"),
         )
     )

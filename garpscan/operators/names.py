@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-#: A column of names in the local language.
-LOCAL_NAME = re.compile(r"(?!.*English).*Name")
+def is_local_name(column: str) -> bool:
+    """Whether a column holds names in the local language: 'Name' in its name, but not 'English'.
+
+    The test is case-sensitive.
+    """
+    return "Name" in column and "English" not in column
 
 
 def name_column(master: DataFrame) -> str | None:
-    """The first column, in column order, whose name contains 'Name' but not 'English'.
+    """The first column of local names.
 
-    The test is case-sensitive.  Column order therefore matters, which is why
-    the master is read with a declared schema.
+    Column order therefore matters, which is why the master is read with a
+    declared schema.
     """
-    matching = filter(LOCAL_NAME.match, master.columns)
-    return next(matching, None)
+    for column in master.columns:
+        if is_local_name(column):
+            return column
+    return None
 
 
 def join_names(

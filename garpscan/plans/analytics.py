@@ -12,7 +12,9 @@ from pyspark.sql.window import Window
 from garpscan.config import DEFAULT_CRITERIA, DEFAULT_WINDOWS, Criteria, ScreenWindows
 from garpscan.functions.dates import is_weekday
 from garpscan.functions.numbers import is_finite
+from garpscan.functions.text import DEFAULT_LABELS, DigestLabels
 from garpscan.operators.snapshot import latest_close
+from garpscan.plans.backtest import digests
 
 # Limits of the threshold sweep: every combination is one grid point.
 SWEEP_PER_MAX = (10.0, 15.0, 20.0, 25.0, 30.0)
@@ -48,6 +50,25 @@ def match_changes(matches: DataFrame, ordered_runs: DataFrame) -> DataFrame:
     )
 
 
+def digest_history(
+    matches: DataFrame, ordered_runs: DataFrame, inputs: DataFrame, labels: DigestLabels = DEFAULT_LABELS
+) -> DataFrame:
+    """Every default run's digest with the codes that entered and left since the run before.
+
+    Both lists are null for the first run.  A run's codes are at most the
+    listed companies, so they fit one row.
+    """
+    of_run = matches.join(ordered_runs.select("run_id"), "run_id", "left_semi")
+    codes = of_run.groupBy("run_id").agg(F.array_sort(F.collect_set("Code")).alias("codes"))
+    none = F.array().cast("array<string>")
+    listed = ordered_runs.join(codes, "run_id", "left").withColumn("codes", F.coalesce("codes", none))
+    listed = listed.withColumn("before", F.lag("codes").over(Window.orderBy("idx")))
+    return listed.join(digests(of_run, inputs, labels), "run_id").select(
+        "run_id", "as_of", "n_matches", "body",
+        F.array_except("codes", "before").alias("entered_codes"), F.array_except("before", "codes").alias("left_codes"),
+    )
+
+
 def match_streaks(matches: DataFrame, ordered_runs: DataFrame) -> DataFrame:
     """Per company: runs matched, its longest run of consecutive matching default runs."""
     hits = matches.select("run_id", "Code").distinct().join(ordered_runs, "run_id")

@@ -27,7 +27,7 @@ from garpscan import schemas
 from garpscan.config import DEFAULT_WINDOWS, ScreenWindows
 from garpscan.functions.dates import is_weekday, window_bound_columns
 from garpscan.functions.numbers import parse_number
-from garpscan.functions.text import NO_MATCHES
+from garpscan.functions.text import DEFAULT_LABELS, DigestLabels
 from garpscan.operators.latest import latest_per_day
 from garpscan.operators.metrics import run_predicate
 from garpscan.operators.names import join_names
@@ -190,31 +190,31 @@ def backtest(
     return backtest_runset(RunSet(fin, bars, runs, windows, growth_from), master)
 
 
-def backtest_runset(rs: RunSet, master: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``backtest`` over an existing ``RunSet`` (so other outputs can share it)."""
-    runs = rs.runs
-    inputs = rs.inputs()
-    ok_runs = inputs.where("ok").select("run_id", "as_of")
-    limits = runs.select("run_id", "per_max", "pbr_max", "roe_min", "sales_growth_min", "op_growth_min")
+def matching_companies(rs: RunSet) -> DataFrame:
+    """Metrics of the companies that pass each run's limits, one row per run and Code."""
+    ok_runs = rs.inputs().where("ok").select("run_id", "as_of")
+    limits = rs.runs.select("run_id", "per_max", "pbr_max", "roe_min", "sales_growth_min", "op_growth_min")
     # One row per screening request, counted when the run set was built.
     run_rows = ok_runs.join(limits, "run_id")
     if rs.run_count <= BROADCAST_RUN_DAYS:
         run_rows = F.broadcast(run_rows)
-    passing = rs.metrics().join(run_rows, "as_of").where(run_predicate())
-    named = join_names(passing, master)
-    matches = named.select("run_id", "snapshot_date", *schemas.RESULT_COLUMNS)
-    skipped = inputs.where(~F.col("ok"))
-    return matches, skipped
+    return rs.metrics().join(run_rows, "as_of").where(run_predicate())
+
+
+def backtest_runset(rs: RunSet, master: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``backtest`` over an existing ``RunSet`` (so other outputs can share it)."""
+    matches = join_names(matching_companies(rs), master).select("run_id", "snapshot_date", *schemas.RESULT_COLUMNS)
+    return matches, rs.inputs().where(~F.col("ok"))
 
 
-def digests(matches: DataFrame, inputs: DataFrame) -> DataFrame:
+def digests(matches: DataFrame, inputs: DataFrame, labels: DigestLabels = DEFAULT_LABELS) -> DataFrame:
     """One digest per run with non-empty inputs; runs without matches get the no-match text."""
-    per_run = digest(matches.drop("snapshot_date"), by=["run_id"])
+    per_run = digest(matches.drop("snapshot_date"), by=["run_id"], labels=labels)
     ran = inputs.where("ok").select("run_id")
     return ran.join(per_run, "run_id", "left").select(
         "run_id",
         F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches"),
-        F.coalesce("body", F.lit(NO_MATCHES)).alias("body"),
+        F.coalesce("body", F.lit(labels.no_matches)).alias("body"),
     )
 
 

@@ -1,6 +1,6 @@
 -- Common table expressions: per-company metrics at every as_of of screen_runs.
 runs AS (
-    SELECT *, CAST(as_of - INTERVAL 90 DAY AS DATE) AS e FROM screen_runs
+    SELECT *, CAST(as_of - INTERVAL {lag} DAY AS DATE) AS e FROM screen_runs
 ),
 asofs AS (
     SELECT DISTINCT as_of, e FROM runs

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garpscan import schemas
-from garpscan.config import DEFAULT_WINDOWS, ScreenWindows
+from garpscan.config import DEFAULT_WINDOWS, ScreenWindows, as_date
 from garpscan.functions.dates import month_start
 from garpscan.operators.checks import require_rows, union_batches
 from garpscan.operators.windows import run_days
@@ -163,8 +165,13 @@ def union_disclosure_sources(fin: DataFrame, landed: DataFrame) -> DataFrame:
     return union_batches(fin.sparkSession, [table, paged]).select(*cols)
 
 
-def landed_inputs(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Disclosures, bars and master shaped like the flat tables, from accepted pages.
+def landed_inputs(
+    pages: DataFrame, as_of: dt.date | str, windows: ScreenWindows = DEFAULT_WINDOWS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Disclosures, bars and master for a screen at ``as_of``, shaped like the flat tables, from accepted pages.
+
+    Records dated outside the screen's windows are left out before anything is
+    stored.
 
     A disclosure's ``seq`` is its arrival order (request day, attempt, page,
     position), as a struct so that no global numbering is needed.  The three
@@ -173,10 +180,11 @@ def landed_inputs(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     not once per job.
     """
     ensure_checkpoint_dir(pages.sparkSession)
-    fins = disclosure_records(pages).withColumn(
+    b = windows.bounds(as_date(as_of))
+    fins = disclosure_records(pages).where(F.col("DiscDate").between(b["prev_from"], b["now_to"])).withColumn(
         "seq", F.struct("request_date", "attempt", "page_no", "pos")
     ).checkpoint()
-    bars = bar_records(pages).checkpoint()
+    bars = bar_records(pages).where(F.col("Date").between(b["bars_from"], b["bars_to"])).checkpoint()
     master = master_records(pages).select(*schemas.MASTER_RECORD_FIELDS).checkpoint()
     return fins, bars, master
 

@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from garpscan import schemas
 from garpscan.config import DEFAULT_CRITERIA, DEFAULT_WINDOWS, Criteria, ScreenWindows
 from garpscan.functions.numbers import is_finite
-from garpscan.operators.metrics import criteria_predicate
+from garpscan.operators.metrics import criteria_predicate, passes
+from garpscan.operators.names import join_names
 from garpscan.plans.backtest import RunSet
+from garpscan.session import ensure_checkpoint_dir
 
 PEER_FEATURES = ("PER", "PBR", "ROE", "Sales_growth", "OP_growth")
 
 
+#: Shares of the companies whose values are drawn in at either end before clustering.
+CLIPPED = (0.05, 0.95)
+
+
 def _all_finite(cols) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -35,28 +41,67 @@ def _finite_rows(df: DataFrame, cols) -> DataFrame:
 def peer_clusters(metrics: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster companies on standardised valuation, profitability and growth (k-means).
 
-    Every company is returned.  Those with all five metrics finite get a
-    ``cluster``; the others have no place among them and get null.
+    Every company is returned.  Those with all five metrics get a ``cluster``;
+    the others have no place among them and get null.  Values beyond the outer
+    ``CLIPPED`` shares, infinite growth among them, count as the value at that
+    share: a single extreme company would otherwise form a cluster of its own.
     Training is distributed (Spark ML k-means over the feature vectors).
     """
     companies = metrics.select("Code", *PEER_FEATURES)
-    rows = _finite_rows(companies, PEER_FEATURES)
-    unplaced = companies.where(~_all_finite(PEER_FEATURES)).select(
-        "Code", F.lit(None).cast("int").alias("cluster"), *PEER_FEATURES
-    )
-    n = rows.count()
+    complete = F.lit(True)
+    for f in PEER_FEATURES:
+        complete = complete & F.col(f).isNotNull()
+    rows = companies.where(complete)
+    unplaced = companies.where(~complete).select("Code", F.lit(None).cast("int").alias("cluster"), *PEER_FEATURES)
+    # One row: how many companies there are, and two values per metric among the finite ones.
+    finite = {f: F.when(is_finite(f), F.col(f)) for f in PEER_FEATURES}
+    known = rows.agg(
+        F.count("*").alias("n"), *[F.percentile_approx(x, list(CLIPPED), 10_000).alias(f) for f, x in finite.items()]
+    ).first()
+    n = known["n"]
     if min(k, n) < 2:
         # One company (or k = 1) forms a single cluster; k-means needs k >= 2.
         return rows.select("Code", F.lit(0).alias("cluster"), *PEER_FEATURES).unionByName(unplaced)
+    bounds = {f: known[f] or (0.0, 0.0) for f in PEER_FEATURES}
+    clipped = rows.withColumns({
+        f"near_{f}": F.greatest(F.least(F.col(f), F.lit(high)), F.lit(low)) for f, (low, high) in bounds.items()
+    })
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(PEER_FEATURES), outputCol="raw"),
+        VectorAssembler(inputCols=[f"near_{f}" for f in PEER_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    placed = pipeline.fit(rows).transform(rows)
+    placed = pipeline.fit(clipped).transform(clipped)
     return placed.select("Code", F.col("cluster").cast("int"), *PEER_FEATURES).unionByName(unplaced)
 
 
+def peer_relative_screen(
+    metrics: DataFrame, master: DataFrame, k: int = 5, seed: int = 7, name_col: str | None = None
+) -> DataFrame:
+    """Every company against the medians of its peer cluster; ``matched`` if it is at least as good on all five.
+
+    A median is exact and taken over finite values, for PER and PBR over
+    positive ones; a cluster holds at most the listed companies.
+    """
+    # Stored once, so that medians and rows come from the same clusters.
+    ensure_checkpoint_dir(metrics.sparkSession)
+    clusters = peer_clusters(metrics, k, seed).select("Code", "cluster").checkpoint()
+    rows = metrics.join(clusters, "Code", "left")
+
+    def usable(f: str) -> Column:
+        wanted = is_finite(f) & (F.col(f) > 0) if f in ("PER", "PBR") else is_finite(f)
+        return F.when(wanted, F.col(f))
+
+    medians = rows.where("cluster IS NOT NULL").groupBy("cluster").agg(
+        *[F.median(usable(f)).alias(f"{f}_median") for f in PEER_FEATURES]
+    )
+    limits = passes(*[F.col(f"{f}_median") for f in PEER_FEATURES])
+    judged = rows.join(F.broadcast(medians), "cluster", "left").withColumn("matched", F.coalesce(limits, F.lit(False)))
+    return join_names(judged, master, name_col).select(
+        "Code", "CompanyName", "Price", *PEER_FEATURES, "cluster", *[f"{f}_median" for f in PEER_FEATURES], "matched"
+    )
+
+
 def monthly_as_of(fin: DataFrame, windows: ScreenWindows = DEFAULT_WINDOWS) -> DataFrame:
     """Month-start dates whose screen windows fall inside the filings' date range."""
     row = fin.agg(F.min("DiscDate").alias("lo"), F.max("DiscDate").alias("hi")).first()

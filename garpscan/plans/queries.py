@@ -13,14 +13,31 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garpscan import schemas
 from garpscan.config import DEFAULT_AS_OF, DEFAULT_CRITERIA, DEFAULT_LANDED_AS_OF, Criteria
+from garpscan.functions.text import DEFAULT_LABELS, DigestLabels
 from garpscan.operators.names import company_names as _company_names
 from garpscan.operators.snapshot import snapshot_day
-from garpscan.plans import analytics, audits, backtest, filings, jobs, landing, models, point_in_time, report
+from garpscan.plans import (
+    analytics,
+    audits,
+    backtest,
+    dossiers,
+    filings,
+    fiscal,
+    jobs,
+    landing,
+    master_history as master_versions,
+    models,
+    point_in_time,
+    portfolio,
+    reconciliation,
+    report,
+    studies,
+)
 from garpscan.plans import screen as screen_plan
 from garpscan.session import job_dir
 from garpscan.sources import pages
+from garpscan.sources.sinks import write_results
 from garpscan.sources.tables import Tables, table_path
 from garpscan.streaming import jobs as streams
 
@@ -88,9 +105,10 @@ def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.coerce_measures(t.fin_summary)
 
 
-def screen_digest(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def screen_digest(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                  labels: DigestLabels = DEFAULT_LABELS) -> DataFrame:
     """The one-message digest of the screen at ``as_of``."""
-    return report.digest(screen(spark, data_dir, as_of))
+    return report.digest(screen(spark, data_dir, as_of), labels=labels)
 
 
 def format_entries(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -151,6 +169,15 @@ def land_master_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def master_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dated history of the company master from all its landed fetches."""
+    t = Tables(spark, data_dir)
+    history = master_versions.master_history([t.master_responses, t.api_responses])
+    path = f"{out_dir or job_dir(spark, 'master_history', data_dir)}/master_history"
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted bar pages whose records describe another day than requested."""
     return landing.stale_pages(Tables(spark, data_dir).api_responses)
@@ -175,15 +202,10 @@ def union_disclosure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_from_landed_pages(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_LANDED_AS_OF,
                              criteria: Criteria = DEFAULT_CRITERIA, out_dir: str | None = None) -> DataFrame:
-    """The whole screen from raw landed pages: accept, unpack, screen.
-
-    With ``out_dir`` the result, digest and counts are written as by the
-    weekday job.
-    """
-    fins, bars, master = landing.landed_inputs(Tables(spark, data_dir).api_responses)
-    if out_dir:
-        return jobs.weekday_run(fins, bars, master, as_of, out_dir, criteria)
-    return screen_plan.screen(fins, bars, master, as_of, criteria, name_col="CoName")
+    """The whole screen from raw landed pages: accept, unpack, screen, then write result, digest and counts."""
+    fins, bars, master = landing.landed_inputs(Tables(spark, data_dir).api_responses, as_of)
+    out_dir = out_dir or job_dir(spark, "screen_from_landed_pages", data_dir)
+    return jobs.weekday_run(fins, bars, master, as_of, out_dir, criteria)
 
 
 ALL.update({
@@ -193,6 +215,7 @@ ALL.update({
     "land_disclosure_pages": land_disclosure_pages,
     "land_bar_pages": land_bar_pages,
     "land_master_pages": land_master_pages,
+    "master_history": master_history,
     "stale_pages": stale_pages,
     "fetch_failure_summary": fetch_failure_summary,
     "fetch_plan_gaps": fetch_plan_gaps,
@@ -329,11 +352,11 @@ def screen_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.inputs().select("run_id", "now_rows", "prev_rows", "snapshot_date", "snapshot_rows", "ok")
 
 
-def backtest_screen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's matches with its own as_of and limits."""
+def backtest_screen_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every run's matches with its own as_of and limits; runs written before are not made again."""
     t = Tables(spark, data_dir)
-    matches, _ = backtest.backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)
-    return matches
+    out_dir = out_dir or job_dir(spark, "backtest_screen_runs", data_dir)
+    return jobs.backtest_to(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs, out_dir)
 
 
 def digest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,13 +373,11 @@ def backtest_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.match_counts(matches, t.screen_runs, rs.inputs())
 
 
-def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfiltered company metrics at every run whose current window and snapshot have rows."""
-    t, rs = _runset(spark, data_dir)
-    ran = rs.inputs().where((F.col("now_rows") > 0) & (F.col("snapshot_rows") > 0)).select("run_id", "as_of")
-    return F.broadcast(ran).join(rs.metrics(), "as_of").select(
-        "run_id", "as_of", *schemas.METRIC_COLUMNS
-    )
+def metrics_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write unfiltered company metrics at every run whose current window and snapshot have rows."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or job_dir(spark, "metrics_history", data_dir)
+    return jobs.metrics_history_to(t.fin_summary, t.daily_bars, t.screen_runs, out_dir)
 
 
 ALL.update({
@@ -398,6 +419,18 @@ def matches_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.matches_by_sector(matches, t.listed_info)
 
 
+def digest_history(spark: SparkSession, data_dir: str, labels: DigestLabels = DEFAULT_LABELS) -> DataFrame:
+    """The digests of all default runs, with the companies that entered or left since the run before."""
+    _, rs, matches, ordered = _default_backtest(spark, data_dir)
+    return analytics.digest_history(matches, ordered, rs.inputs(), labels)
+
+
+def screen_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of always holding the latest default run's matches, against the whole market."""
+    t, _, matches, ordered = _default_backtest(spark, data_dir)
+    return portfolio.screen_portfolio(matches, ordered, t.daily_bars)
+
+
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return of each default-run match over the next 20 market days."""
     t, rs, matches, ordered = _default_backtest(spark, data_dir)
@@ -438,6 +471,8 @@ def window_counts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
 ALL.update({
     "match_changes": match_changes,
     "match_streaks": match_streaks,
+    "digest_history": digest_history,
+    "screen_portfolio": screen_portfolio,
     "matches_by_sector": matches_by_sector,
     "forward_returns": forward_returns,
     "approx_metric_quantiles": approx_metric_quantiles,
@@ -525,6 +560,11 @@ def peer_clusters(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     return models.peer_clusters(company_metrics(spark, data_dir, as_of))
 
 
+def peer_relative_screen(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Companies that are cheap, profitable and growing for their peer cluster."""
+    return models.peer_relative_screen(company_metrics(spark, data_dir, as_of), Tables(spark, data_dir).listed_info)
+
+
 #: The models learn from what followed a year after earlier filings, so they need a late date.
 DEFAULT_MODEL_AS_OF = dt.date(2025, 3, 4)
 
@@ -544,6 +584,7 @@ def screen_pass_model(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
 
 ALL.update({
     "peer_clusters": peer_clusters,
+    "peer_relative_screen": peer_relative_screen,
     "growth_persistence_model": growth_persistence_model,
     "screen_pass_model": screen_pass_model,
 })
@@ -581,3 +622,79 @@ ALL.update({
     "screen_failures": screen_failures,
     "snapshot_misses": snapshot_misses,
 })
+
+
+# --- by fiscal period -------------------------------------------------------------
+
+
+def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-quarter and trailing-twelve-month figures from year-to-date filings."""
+    return fiscal.trailing_twelve_months(Tables(spark, data_dir).fin_summary)
+
+
+def forecast_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each company's full-year forecasts were from what it later reported."""
+    return fiscal.forecast_track_record(Tables(spark, data_dir).fin_summary)
+
+
+def screen_with_fiscal_alignment(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                                 criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
+    """The screen with growth between the same fiscal period of two successive years."""
+    t = Tables(spark, data_dir)
+    return fiscal.screen_with_fiscal_alignment(t.fin_summary, t.daily_bars, t.listed_info, as_of, criteria)
+
+
+ALL.update({
+    "trailing_twelve_months": trailing_twelve_months,
+    "forecast_track_record": forecast_track_record,
+    "screen_with_fiscal_alignment": screen_with_fiscal_alignment,
+})
+
+
+# --- reconciliation and studies -----------------------------------------------------
+
+#: Pages landed from here on count as news to past runs.
+DEFAULT_SINCE = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the flat filing and price tables with the landed pages, day by day."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or job_dir(spark, "feed_reconciliation", data_dir)
+    return reconciliation.feed_reconciliation(t.fin_summary, t.daily_bars, t.api_responses, out_dir)
+
+
+def affected_runs(spark: SparkSession, data_dir: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Past runs whose inputs were changed by pages landed since."""
+    t = Tables(spark, data_dir)
+    return reconciliation.affected_runs(t.screen_runs, t.api_responses, since)
+
+
+def delay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each default run's matches in delayed data against those in data up to its own date."""
+    t = Tables(spark, data_dir)
+    return studies.delay_cost(t.fin_summary, t.daily_bars, t.screen_runs)
+
+
+def metric_return_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later returns of companies with low and high values of each of the screen's metrics."""
+    t = Tables(spark, data_dir)
+    return studies.metric_return_study(t.fin_summary, t.daily_bars, t.screen_runs)
+
+
+def company_dossiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one JSON document per company with its names, filings, last price and past matches."""
+    t, _, matches, ordered = _default_backtest(spark, data_dir)
+    documents = dossiers.company_dossiers(t.fin_summary, t.daily_bars, t.listed_info, matches, ordered)
+    path = f"{out_dir or job_dir(spark, 'company_dossiers', data_dir)}/dossiers"
+    write_results(documents, path, "json")
+    return spark.read.schema(documents.schema).json(path)
+
+
+ALL.update({
+    "feed_reconciliation": feed_reconciliation,
+    "affected_runs": affected_runs,
+    "delay_cost": delay_cost,
+    "metric_return_study": metric_return_study,
+    "company_dossiers": company_dossiers,
+})

@@ -43,11 +43,11 @@ class ScreenInputs:
     def ok(self) -> bool:
         return self.now_rows > 0 and self.prev_rows > 0 and self.snapshot_rows > 0
 
-    def require(self) -> None:
-        """Fail naming the first empty input: current window, prior window, snapshot."""
+    def require(self, prior: bool = True) -> None:
+        """Fail naming the first empty input: current window, prior window (if ``prior``), snapshot."""
         if self.now_rows == 0:
             raise EmptyInputError("current filing window", f"as_of={self.as_of}")
-        if self.prev_rows == 0:
+        if prior and self.prev_rows == 0:
             raise EmptyInputError("prior filing window", f"as_of={self.as_of}")
         if self.snapshot_rows == 0:
             raise EmptyInputError("price snapshot", f"as_of={self.as_of}")

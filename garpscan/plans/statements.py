@@ -9,8 +9,10 @@ placeholders, expanded here:
 * ``{screen_metrics}`` / ``{backtest_metrics}`` / ``{page_verdicts}`` --
   shared common table expressions of one screen, of every run in
   ``screen_runs``, or of the landed pages' fetch verdicts;
+* ``{backtest_metrics_undelayed}`` -- the same for runs that see data up to their own date;
 * ``{now_sales}`` / ``{now_op}`` -- current-window columns compared for growth;
 * ``{parse:X}`` -- column X parsed by the number rule, named X;
+* ``{day:X}`` -- text X as a date, null unless it is written ``yyyy-MM-dd``;
 * ``{entry}`` -- a screened company's two digest lines;
 * ``{div:N:D}`` -- the screen's division: ±inf by the sign of N when D is 0,
   null for 0/0, NaN or a null input.
@@ -44,6 +46,7 @@ _ENTRY = (
 
 _DIV = re.compile(r"\{div:([^:{}]+):([^{}]+)\}")
 _PARSE = re.compile(r"\{parse:(\w+)\}")
+_DAY = re.compile(r"\{day:([\w.]+)\}")
 
 
 def _division(match: re.Match) -> str:
@@ -71,6 +74,12 @@ SAME_ROWS_AS = {
 _DEFAULT_AS_OF = {"screen_from_landed_pages": DEFAULT_LANDED_AS_OF}
 
 
+def _fragment(name: str) -> str:
+    """Shared expressions without their opening comment."""
+    lines = (_DIR / f"{name}.sql").read_text(encoding="utf-8").splitlines()
+    return "\n".join(line for line in lines if not line.startswith("--"))
+
+
 def statement(name: str, as_of: dt.date | None = None) -> str:
     """The DuckDB statement of query ``name`` with its placeholders expanded.
 
@@ -80,15 +89,17 @@ def statement(name: str, as_of: dt.date | None = None) -> str:
     name = SAME_ROWS_AS.get(name, name)
     text = (_DIR / f"{name}.sql").read_text(encoding="utf-8")
     for fragment in _FRAGMENTS:
-        if "{" + fragment + "}" in text:
-            body = (_DIR / f"{fragment}.sql").read_text(encoding="utf-8")
-            body = "\n".join(line for line in body.splitlines() if not line.startswith("--"))
-            text = text.replace("{" + fragment + "}", body)
+        text = text.replace("{" + fragment + "}", _fragment(fragment))
+    text = text.replace("{backtest_metrics_undelayed}", _fragment("backtest_metrics").replace("{lag}", "0"))
+    text = text.replace("{lag}", "90")
     forecast = name == "screen_forecast_growth"
     text = text.replace("{now_sales}", "FSales" if forecast else "Sales")
     text = text.replace("{now_op}", "FOP" if forecast else "OP")
     text = text.replace("{entry}", _ENTRY)
     text = _DIV.sub(_division, text)
+    text = _DAY.sub(
+        r"CASE WHEN regexp_full_match(\1, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(\1 AS DATE) END", text
+    )
     text = _PARSE.sub(
         lambda m: f"CASE WHEN regexp_matches({m.group(1)}, '{{num}}') "
         f"THEN TRY_CAST(trim({m.group(1)}) AS DOUBLE) END AS {m.group(1)}",

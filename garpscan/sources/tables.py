@@ -19,6 +19,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "daily_bars": schemas.DAILY_BARS,
     "listed_info": schemas.LISTED_INFO,
     "api_responses": schemas.API_RESPONSES,
+    "master_responses": schemas.API_RESPONSES,
     "screen_runs": schemas.SCREEN_RUNS,
 }
 
@@ -64,6 +65,10 @@ class Tables:
     def api_responses(self) -> DataFrame:
         return self.get("api_responses")
 
+    @property
+    def master_responses(self) -> DataFrame:
+        return self.get("master_responses")
+
     @property
     def screen_runs(self) -> DataFrame:
         return self.get("screen_runs")

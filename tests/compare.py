@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("fin_summary", "daily_bars", "listed_info", "api_responses", "screen_runs")
+TABLES = ("fin_summary", "daily_bars", "listed_info", "api_responses", "master_responses", "screen_runs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -30,6 +30,8 @@ def _norm(v):
         return ("num", float(f"{v:.9g}"))
     if isinstance(v, dt.datetime):
         return ("ts", v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None))
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, int) and not isinstance(v, bool):

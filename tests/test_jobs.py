@@ -71,6 +71,14 @@ def test_metrics_history_restart(spark, sf001, scratch_dir):
     assert full.count() == jobs.metrics_history_to(t.fin_summary, t.daily_bars, t.screen_runs, scratch_dir).count()
 
 
+def test_registered_run_sets_are_written_once(spark, sf001, scratch_dir):
+    for query, folder in ((q.backtest_screen_runs, "results"), (q.metrics_history, "metrics")):
+        first = query(spark, sf001, out_dir=os.path.join(scratch_dir, folder)).count()
+        assert query(spark, sf001, out_dir=os.path.join(scratch_dir, folder)).count() == first > 0
+        written = spark.read.parquet(os.path.join(scratch_dir, folder, folder))
+        assert written.count() == first
+
+
 def test_landed_screen_writes_result_and_digest(spark, sf001, scratch_dir):
     out = q.screen_from_landed_pages(spark, sf001, out_dir=scratch_dir)
     _same(q.screen_from_landed_pages(spark, sf001), out)

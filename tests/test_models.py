@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from garpscan.plans import models
@@ -14,24 +16,57 @@ from garpscan.sources.tables import Tables
 def test_peer_clusters_cover_every_company(spark, sf001):
     companies = q.company_metrics(spark, sf001).collect()
     features = ("PER", "PBR", "ROE", "Sales_growth", "OP_growth")
-    finite = {r["Code"] for r in companies if all(r[c] is not None and math.isfinite(r[c]) for c in features)}
-    assert 0 < len(finite) < len(companies)
+    complete = {r["Code"] for r in companies if all(r[c] is not None for c in features)}
+    assert 0 < len(complete) < len(companies)
     clusters = q.peer_clusters(spark, sf001).collect()
     assert sorted(r["Code"] for r in clusters) == sorted(r["Code"] for r in companies)
-    assert {r["Code"] for r in clusters if r["cluster"] is not None} == finite
+    assert {r["Code"] for r in clusters if r["cluster"] is not None} == complete
     assert len({r["cluster"] for r in clusters} - {None}) <= 5
 
 
 def test_peer_clusters_keep_companies_without_a_complete_peer(spark):
     # Invented companies: none, then one, with all five metrics.
     schema = "Code string, PER double, PBR double, ROE double, Sales_growth double, OP_growth double"
-    partial = [("A", None, 1.0, 1.0, 1.0, 1.0), ("B", 1.0, 1.0, 1.0, float("inf"), 1.0)]
+    partial = [("A", None, 1.0, 1.0, 1.0, 1.0), ("B", 1.0, 1.0, 1.0, None, 1.0)]
     for rows, expected in ((partial, {"A": None, "B": None}),
                            ([*partial, ("C", 1.0, 1.0, 1.0, 1.0, 1.0)], {"A": None, "B": None, "C": 0})):
         got = models.peer_clusters(spark.createDataFrame(rows, schema)).collect()
         assert {r["Code"]: r["cluster"] for r in got} == expected
 
 
+def test_an_extreme_company_joins_its_peers(spark):
+    """Invented companies of two kinds; one of each has a growth rate far beyond the others."""
+    rows = [(f"L{i}", 5.0 + i * 0.01, 0.5, 20.0, 30.0, 30.0 + i) for i in range(30)]
+    rows += [(f"H{i}", 80.0 + i * 0.01, 9.0, 2.0, -5.0, -5.0 - i * 0.1) for i in range(30)]
+    rows[0], rows[30] = ("L0", 5.0, 0.5, 20.0, 1e9, math.inf), ("H0", 80.0, 9.0, 2.0, -5.0, -math.inf)
+    schema = "Code string, PER double, PBR double, ROE double, Sales_growth double, OP_growth double"
+    got = {r["Code"]: r["cluster"] for r in models.peer_clusters(spark.createDataFrame(rows, schema), k=2).collect()}
+    assert got["L0"] == got["L7"] != got["H7"] == got["H0"]
+
+
+def test_peer_medians_and_matches_follow_from_the_rows(spark, sf01):
+    rows = q.peer_relative_screen(spark, sf01).collect()
+    metrics = ("PER", "PBR", "ROE", "Sales_growth", "OP_growth")
+    groups: dict[int, dict[str, object]] = {}
+    for r in rows:
+        if r["cluster"] is not None:
+            groups.setdefault(r["cluster"], {})[r["Code"]] = r
+    assert all(len(members) > 1 for members in groups.values())
+    for r in rows:
+        limits = {}
+        for m in metrics:
+            values = [x[m] for x in groups.get(r["cluster"], {}).values() if x[m] is not None and math.isfinite(x[m])]
+            values = [v for v in values if v > 0 or m not in ("PER", "PBR")]
+            limits[m] = statistics.median(values) if values else None
+            assert r[f"{m}_median"] == (limits[m] and pytest.approx(limits[m]))
+        known = all(r[m] is not None and r[f"{m}_median"] is not None for m in metrics)
+        assert r["matched"] == (
+            known and all(0 < r[m] <= r[f"{m}_median"] for m in metrics[:2])
+            and all(r[m] >= r[f"{m}_median"] for m in metrics[2:])
+        )
+    assert any(r["matched"] for r in rows)
+
+
 def test_peer_clusters_group_similar_companies(spark):
     # Two well-separated invented groups must not share a cluster.
     rows = [(f"L{i}", 5.0 + i * 0.01, 0.5, 20.0, 30.0, 30.0) for i in range(10)]

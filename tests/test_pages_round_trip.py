@@ -40,7 +40,7 @@ def test_landed_round_trip_screens_the_same(spark):
         .unionByName(_pages(bars, "/equities/bars/daily", "Date", list(schemas.BAR_RECORD_FIELDS), ["Code"], 1000))
         .unionByName(_pages(master, "/listed/info", None, list(schemas.MASTER_RECORD_FIELDS), ["Code"], 2000))
     )
-    fins_l, bars_l, master_l = landing.landed_inputs(pages)
+    fins_l, bars_l, master_l = landing.landed_inputs(pages, fx.AS_OF)
     landed = screen(fins_l, bars_l, master_l, fx.AS_OF, name_col="CoName")
     flat = screen(fin, bars, master, fx.AS_OF)
     ok, msg = rows_equal([tuple(r) for r in landed.collect()], [tuple(r) for r in flat.collect()])

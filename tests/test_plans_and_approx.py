@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from garpscan.plans import queries as q
+from garpscan.plans.backtest import backtest
 from garpscan.sources.tables import Tables
 
 
@@ -24,7 +25,8 @@ def test_screen_scans_are_pruned_and_stay_in_the_jvm(spark, sf001):
 
 
 def test_backtest_has_no_pairing_joins(spark, sf001):
-    plan = _plan(q.backtest_screen_runs(spark, sf001))
+    t = Tables(spark, sf001)
+    plan = _plan(backtest(t.fin_summary, t.daily_bars, t.listed_info, t.screen_runs)[0])
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
 

@@ -16,7 +16,7 @@ from tests.compare import rows_equal
 def _brute_force(pages, run):
     seen = pages.where(utc_day(F.col("fetched_at")) <= F.lit(run["as_of"]))
     try:
-        fins, bars, master = landing.landed_inputs(seen)
+        fins, bars, master = landing.landed_inputs(seen, run["as_of"])
         out = screen(fins, bars, master, run["as_of"], name_col="CoName")
     except EmptyInputError:
         return []
