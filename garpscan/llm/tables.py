@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,37 @@ from garpscan.session import checkpoint_root
 BATCH_ROWS = 1000
 
 
+#: Folders that runs of this process have made and not removed yet.
+_made: list[str] = []
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), "garpscan-llm", f"{job}-{uuid.uuid4().hex}")
+    """A new folder for one run of ``job`` under the shared checkpoint folder.
+
+    Results are read from it, so it stays until the session ends, or until the
+    end of a :func:`passing_folders` block.
+    """
+    folder = os.path.join(checkpoint_root(spark), "garpscan-llm", f"{job}-{uuid.uuid4().hex}")
+    files, path = _file_system(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    _made.append(folder)
+    return folder
+
+
+@contextmanager
+def passing_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove what runs inside the block have kept between their steps: their results are stored elsewhere by its end."""
+    before = len(_made)
+    yield
+    while len(_made) > before:
+        files, path = _file_system(spark, _made.pop())
+        files.delete(path, True)
+
+
+def _file_system(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def keep(df: DataFrame, path: str) -> DataFrame:
