@@ -4,6 +4,12 @@ Every stage takes ``(spark, docs, data_dir)`` and works on all documents that
 the one before it kept.  All but the last return the columns of ``documents``
 with ``n_chars`` brought up to date; each result is stored before the next
 stage reads it, so a lost executor costs no earlier stage.
+
+Defined results: a document with a null or empty text fails the quality rules
+and goes there; a stage given such texts all the same keeps them as they are,
+apart from a null text that becomes empty where lines or passages are removed.
+Nulls in other columns are kept, columns beyond those of ``documents`` are
+dropped, repeated rows count each on its own, and no documents give none.
 """
 
 from __future__ import annotations
@@ -13,7 +19,7 @@ from pyspark.sql import functions as F
 
 from garpscan.llm import jaccard_join, line_dedup, packing, quality_rules, substring_dedup
 from garpscan.llm.queries import tokenizer_file
-from garpscan.llm.tables import keep, run_folder
+from garpscan.llm.tables import keep, passing_folders, run_folder
 from garpscan.sources.tables import table_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -60,7 +66,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "corpus-pipeline")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, data_dir), f"{folder}/{name}")
+        with passing_folders(spark):
+            docs = keep(stage(spark, docs, data_dir), f"{folder}/{name}")
     return docs
 
 
