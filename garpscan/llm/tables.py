@@ -56,13 +56,15 @@ def keep(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``fn`` to the rows of ``df``, ``BATCH_ROWS`` at a time."""
+def map_batches(
+    df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = BATCH_ROWS
+) -> DataFrame:
+    """Apply ``fn`` to the rows of ``df``, so many ``rows`` at a time."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_ROWS):
-                yield fn(batch.slice(start, BATCH_ROWS))
+            for start in range(0, batch.num_rows, rows):
+                yield fn(batch.slice(start, rows))
 
     return df.mapInArrow(each, schema)
 

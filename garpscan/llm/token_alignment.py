@@ -34,8 +34,10 @@ from garpscan.llm.tokens import ChunkTokenizer
 
 #: Characters of a chunk, at least.
 CHUNK = 50_000
-#: Fragments that one task composes.
+#: Fragments that are composed at a time.
 FAN_IN = 16
+#: Long texts or chunks that a worker holds with their results at a time.
+LONG_ROWS = 16
 #: Linked id pairs whose counts are broadcast; more are joined by a shuffle.
 BROADCAST_PAIRS = 4_000_000
 
@@ -265,24 +267,26 @@ def _align_long(texts: DataFrame, ranks_file: str, model_file: str, size: int, f
             rows.append((*key, *_packed(tokens is not None, EDGE if tokens is None else fragment(tokens))))
         return _batch(rows, _FRAGMENTS)
 
-    def join(table: pa.Table) -> pa.Table:
+    def composed(table: pa.Table) -> tuple[int, int, int, bool, Fragment]:
         rows = list(_rows(table.sort_by("part")))
-        row, doc, part = rows[0][:3]
-        whole = reduce(compose, (_unpacked(*r[4:]) for r in rows))
-        joined = (row, doc, part // FAN_IN, *_packed(all(r[3] for r in rows), whole))
-        return pa.Table.from_batches([_batch([joined], _FRAGMENTS)])
+        return *rows[0][:3], all(r[3] for r in rows), reduce(compose, (_unpacked(*r[4:]) for r in rows))
+
+    def join(table: pa.Table) -> pa.Table:
+        row, doc, part, exact, whole = composed(table)
+        return pa.Table.from_batches([_batch([(row, doc, part // FAN_IN, *_packed(exact, whole))], _FRAGMENTS)])
 
-    def finish(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return _batch([_finished(r[1], r[3], _unpacked(*r[4:])) for r in _rows(batch)], _DOCUMENTS)
+    def finish(table: pa.Table) -> pa.Table:
+        _, doc, _, exact, whole = composed(table)
+        return pa.Table.from_batches([_batch([_finished(doc, exact, whole)], _DOCUMENTS)])
 
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text")
-    pieces = map_batches(numbered, cut, _CHUNKS).repartition("row", "part")
-    fragments = keep(map_batches(pieces, align, _FRAGMENTS), f"{folder}/fragments")
+    pieces = map_batches(numbered, cut, _CHUNKS, LONG_ROWS).repartition("row", "part")
+    fragments = keep(map_batches(pieces, align, _FRAGMENTS, LONG_ROWS), f"{folder}/fragments")
     last = fragments.agg(F.max("part")).first()[0] or 0
-    while last > 0:
+    while last >= FAN_IN:
         fragments = fragments.groupBy("row", F.expr(f"part div {FAN_IN}")).applyInArrow(join, _FRAGMENTS)
         last //= FAN_IN
-    return map_batches(fragments, finish, _DOCUMENTS)
+    return fragments.groupBy("row").applyInArrow(finish, _DOCUMENTS)
 
 
 def _with_counts(found: DataFrame, folder: str) -> DataFrame:
