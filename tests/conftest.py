@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import signal
 import tempfile
 
 import pytest
@@ -35,6 +36,22 @@ def spark():
     yield session
 
 
+#: Seconds that one test may take before it fails, so that the tests after it still run.
+TIME_LIMIT = 900
+
+
+@pytest.fixture(autouse=True)
+def time_limit():
+    def stop(*_):
+        raise TimeoutError(f"the test took longer than {TIME_LIMIT} s")
+
+    before = signal.signal(signal.SIGALRM, stop)
+    signal.alarm(TIME_LIMIT)
+    yield
+    signal.alarm(0)
+    signal.signal(signal.SIGALRM, before)
+
+
 @pytest.fixture()
 def scratch_dir():
     """A fresh folder per test for written tables."""
