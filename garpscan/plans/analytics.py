@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,46 +177,72 @@ def _lookup(index_col: str, values) -> F.Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), F.col(index_col) + 1)
 
 
-def threshold_sweep(metrics: DataFrame) -> DataFrame:
-    """Matches for every grid point of limits, without pairing companies with grid points.
+#: The axes of the limit grid, their values, and whether a greater value admits more companies.
+LIMIT_AXES = {
+    "per_max": (SWEEP_PER_MAX, True),
+    "pbr_max": (SWEEP_PBR_MAX, True),
+    "roe_min": (SWEEP_ROE_MIN, False),
+    "growth_min": (SWEEP_GROWTH_MIN, False),
+}
 
-    Each company maps to the loosest-needed cell: the first PER and PBR limits
-    it stays under and the last ROE and growth limits it reaches.  Counting
-    companies per cell is one small aggregate; a grid point's matches are the
-    cells that are at least as permissive on every axis, summed by cumulative
-    windows along each axis of the 500-cell cube.
-    """
+
+def with_limit_cell(metrics: DataFrame) -> DataFrame:
+    """Add each company's place on every limit axis: its tightest limit met, null where it meets none."""
     c = F.col
     growth = F.least(c("Sales_growth"), c("OP_growth"))
-    cells = metrics.where(
+    usable = (
         c("PER").isNotNull() & (c("PER") > 0) & c("PBR").isNotNull() & (c("PBR") > 0)
         & c("ROE").isNotNull() & c("Sales_growth").isNotNull() & c("OP_growth").isNotNull()
-    ).select(
-        _first_index_at_most(c("PER"), SWEEP_PER_MAX).alias("i_per"),
-        _first_index_at_most(c("PBR"), SWEEP_PBR_MAX).alias("i_pbr"),
-        _last_index_at_least(c("ROE"), SWEEP_ROE_MIN).alias("i_roe"),
-        _last_index_at_least(growth, SWEEP_GROWTH_MIN).alias("i_g"),
-    ).dropna().groupBy("i_per", "i_pbr", "i_roe", "i_g").agg(F.count(F.lit(1)).alias("n"))
-    spark = metrics.sparkSession
-    grid = spark.createDataFrame(
-        list(itertools.product(range(len(SWEEP_PER_MAX)), range(len(SWEEP_PBR_MAX)),
-                               range(len(SWEEP_ROE_MIN)), range(len(SWEEP_GROWTH_MIN)))),
-        "i_per int, i_pbr int, i_roe int, i_g int",
-    )
-    cube = grid.join(cells, ["i_per", "i_pbr", "i_roe", "i_g"], "left").fillna(0, ["n"])
-    axes = {"i_per": True, "i_pbr": True, "i_roe": False, "i_g": False}
-    for axis, ascending in axes.items():
-        others = [a for a in axes if a != axis]
-        order = F.col(axis).asc() if ascending else F.col(axis).desc()
-        w = Window.partitionBy(*others).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        cube = cube.withColumn("n", F.sum("n").over(w))
-    return cube.select(
-        _lookup("i_per", SWEEP_PER_MAX).alias("per_max"),
-        _lookup("i_pbr", SWEEP_PBR_MAX).alias("pbr_max"),
-        _lookup("i_roe", SWEEP_ROE_MIN).alias("roe_min"),
-        _lookup("i_g", SWEEP_GROWTH_MIN).alias("growth_min"),
-        F.col("n").cast("bigint").alias("matches"),
     )
+    return metrics.withColumns({
+        "per_max": F.when(usable, _first_index_at_most(c("PER"), SWEEP_PER_MAX)),
+        "pbr_max": F.when(usable, _first_index_at_most(c("PBR"), SWEEP_PBR_MAX)),
+        "roe_min": F.when(usable, _last_index_at_least(c("ROE"), SWEEP_ROE_MIN)),
+        "growth_min": F.when(usable, _last_index_at_least(growth, SWEEP_GROWTH_MIN)),
+    })
+
+
+def grid_cells() -> F.Column:
+    """Every cell of the limit grid, as an array of places on the axes."""
+    sizes = [len(values) for values, _ in LIMIT_AXES.values()]
+
+    def places(cell: F.Column) -> F.Column:
+        return F.struct(*[
+            F.floor(cell / math.prod(sizes[i + 1 :]) % size).cast("int").alias(axis)
+            for i, (axis, size) in enumerate(zip(LIMIT_AXES, sizes, strict=True))
+        ])
+
+    return F.transform(F.sequence(F.lit(0), F.lit(math.prod(sizes) - 1)), places)
+
+
+def sum_tighter_cells(cube: DataFrame, sums: tuple[str, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """Turn sums per cell of a whole grid into sums over all companies that pass the cell's limits."""
+    for axis, (_, greater_admits_more) in LIMIT_AXES.items():
+        others = [a for a in LIMIT_AXES if a != axis]
+        order = F.col(axis).asc() if greater_admits_more else F.col(axis).desc()
+        w = Window.partitionBy(*by, *others).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        cube = cube.withColumns({s: F.sum(s).over(w) for s in sums})
+    return cube
+
+
+def limits_of_cell() -> list[F.Column]:
+    """The limits that a cell's places on the axes stand for."""
+    return [_lookup(axis, values).alias(axis) for axis, (values, _) in LIMIT_AXES.items()]
+
+
+def threshold_sweep(metrics: DataFrame) -> DataFrame:
+    """Matches for every grid point of limits, without pairing companies with grid points.
+
+    Each company maps to the cell of the tightest limits it meets.  Counting
+    companies per cell is one small aggregate; a grid point's matches are the
+    cells that are at least as tight on every axis, summed by cumulative
+    windows along each axis of the 500-cell cube.
+    """
+    axes = list(LIMIT_AXES)
+    cells = with_limit_cell(metrics).select(*axes).dropna().groupBy(*axes).agg(F.count(F.lit(1)).alias("n"))
+    grid = metrics.sparkSession.range(1).select(F.inline(grid_cells()))
+    cube = sum_tighter_cells(grid.join(cells, axes, "left").fillna(0, ["n"]), ("n",))
+    return cube.select(*limits_of_cell(), F.col("n").cast("bigint").alias("matches"))
 
 
 def screen_funnel(metrics: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:

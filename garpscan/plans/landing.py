@@ -165,6 +165,21 @@ def union_disclosure_sources(fin: DataFrame, landed: DataFrame) -> DataFrame:
     return union_batches(fin.sparkSession, [table, paged]).select(*cols)
 
 
+def dated_records(
+    pages: DataFrame, filed: tuple[dt.date, dt.date], traded: tuple[dt.date, dt.date]
+) -> tuple[DataFrame, DataFrame]:
+    """Accepted disclosures and bars dated within the given ranges, checkpointed.
+
+    A disclosure's ``seq`` is its arrival order (request day, attempt, page,
+    position), as a struct so that no global numbering is needed.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    fins = disclosure_records(pages).where(F.col("DiscDate").between(*filed)).withColumn(
+        "seq", F.struct("request_date", "attempt", "page_no", "pos")
+    ).checkpoint()
+    return fins, bar_records(pages).where(F.col("Date").between(*traded)).checkpoint()
+
+
 def landed_inputs(
     pages: DataFrame, as_of: dt.date | str, windows: ScreenWindows = DEFAULT_WINDOWS
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -173,18 +188,12 @@ def landed_inputs(
     Records dated outside the screen's windows are left out before anything is
     stored.
 
-    A disclosure's ``seq`` is its arrival order (request day, attempt, page,
-    position), as a struct so that no global numbering is needed.  The three
-    tables are checkpointed to the shared checkpoint folder: the screen runs
-    several small jobs over them, and the page bodies should be parsed once,
-    not once per job.
+    The three tables are checkpointed to the shared checkpoint folder: the
+    screen runs several small jobs over them, and the page bodies should be
+    parsed once, not once per job.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
     b = windows.bounds(as_date(as_of))
-    fins = disclosure_records(pages).where(F.col("DiscDate").between(b["prev_from"], b["now_to"])).withColumn(
-        "seq", F.struct("request_date", "attempt", "page_no", "pos")
-    ).checkpoint()
-    bars = bar_records(pages).where(F.col("Date").between(b["bars_from"], b["bars_to"])).checkpoint()
+    fins, bars = dated_records(pages, (b["prev_from"], b["now_to"]), (b["bars_from"], b["bars_to"]))
     master = master_records(pages).select(*schemas.MASTER_RECORD_FIELDS).checkpoint()
     return fins, bars, master
 

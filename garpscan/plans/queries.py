@@ -33,6 +33,7 @@ from garpscan.plans import (
     reconciliation,
     report,
     studies,
+    tuning,
 )
 from garpscan.plans import screen as screen_plan
 from garpscan.session import job_dir
@@ -670,6 +671,20 @@ def affected_runs(spark: SparkSession, data_dir: str, since: dt.datetime = DEFAU
     return reconciliation.affected_runs(t.screen_runs, t.api_responses, since)
 
 
+def correct_past_runs(spark: SparkSession, data_dir: str, since: dt.datetime = DEFAULT_SINCE,
+                      out_dir: str | None = None) -> DataFrame:
+    """Screen affected past runs again and show their matches before and after the newly landed pages."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or job_dir(spark, "correct_past_runs", data_dir)
+    return reconciliation.correct_past_runs(t.screen_runs, t.api_responses, since, out_dir)
+
+
+def walk_forward_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month, the limits that earned most in earlier runs, measured on that month's runs."""
+    t = Tables(spark, data_dir)
+    return tuning.walk_forward_limits(t.fin_summary, t.daily_bars, t.screen_runs)
+
+
 def delay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each default run's matches in delayed data against those in data up to its own date."""
     t = Tables(spark, data_dir)
@@ -694,6 +709,8 @@ def company_dossiers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 ALL.update({
     "feed_reconciliation": feed_reconciliation,
     "affected_runs": affected_runs,
+    "correct_past_runs": correct_past_runs,
+    "walk_forward_limits": walk_forward_limits,
     "delay_cost": delay_cost,
     "metric_return_study": metric_return_study,
     "company_dossiers": company_dossiers,

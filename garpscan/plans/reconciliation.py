@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from garpscan import schemas
 from garpscan.config import DEFAULT_WINDOWS, ScreenWindows
 from garpscan.functions.numbers import parse_number
-from garpscan.operators.windows import run_days
+from garpscan.operators.windows import date_span, run_days
 from garpscan.plans import landing
+from garpscan.plans.backtest import RunSet, matching_companies
 from garpscan.session import ensure_checkpoint_dir
 from garpscan.sources import pages as pg
 from garpscan.sources.sinks import write_results
@@ -105,3 +106,41 @@ def affected_runs(
         F.count_if(F.col("endpoint") == pg.BARS_ENDPOINT).alias("bar_days"),
     )
     return past.select("run_id", "as_of").join(per_date, "as_of").select("run_id", "as_of", "filing_days", "bar_days")
+
+
+def matches_from_pages(pages: DataFrame, runs: DataFrame, windows: ScreenWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """Per run: its price day and the codes it matches in the accepted records of ``pages``.
+
+    ``codes`` is null where a filing window or the price day is empty.  A
+    run's codes are at most the listed companies, so they fit one row.
+    """
+    dates = runs.agg(F.min("as_of"), F.max("as_of")).first()
+    span = date_span([d or dt.date(1970, 1, 1) for d in dates], windows)
+    rs = RunSet(*landing.dated_records(pages, span, span), runs, windows)
+    codes = matching_companies(rs).groupBy("run_id").agg(F.array_sort(F.collect_set("Code")).alias("codes"))
+    found = F.when(F.col("ok"), F.coalesce("codes", F.array().cast("array<string>")))
+    return rs.inputs().join(codes, "run_id", "left").select("run_id", "snapshot_date", found.alias("codes"))
+
+
+def correct_past_runs(
+    runs: DataFrame, pages: DataFrame, since: dt.datetime, out_dir: str, windows: ScreenWindows = DEFAULT_WINDOWS
+) -> DataFrame:
+    """Screen the runs affected by pages landed since again, with their matches before and after.
+
+    Each affected run replaces its own partition of ``corrected_runs`` under
+    ``out_dir``; the results stored for other runs stay as they are.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    again = runs.join(affected_runs(runs, pages, since, windows), "run_id", "left_semi").checkpoint()
+    before = matches_from_pages(pages.where(F.col("fetched_at") < F.lit(since)), again, windows)
+    after = matches_from_pages(pages, again, windows)
+    corrected = again.select("run_id", "as_of")
+    for when, found in (("before", before), ("after", after)):
+        corrected = corrected.join(found.select(
+            "run_id", F.col("snapshot_date").alias(f"snapshot_{when}"), F.col("codes").alias(f"codes_{when}")
+        ), "run_id")
+    corrected = corrected.select(
+        "run_id", "as_of", "snapshot_before", "snapshot_after", "codes_before", "codes_after"
+    ).checkpoint()
+    write_results(corrected.repartition("run_id"), f"{out_dir}/corrected_runs", partition_by=["run_id"])
+    return corrected

@@ -88,6 +88,7 @@ def statement(name: str, as_of: dt.date | None = None) -> str:
     as_of = as_of or _DEFAULT_AS_OF.get(name, DEFAULT_AS_OF)
     name = SAME_ROWS_AS.get(name, name)
     text = (_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    text = text.replace("{affected_runs}", _fragment("affected_runs"))
     for fragment in _FRAGMENTS:
         text = text.replace("{" + fragment + "}", _fragment(fragment))
     text = text.replace("{backtest_metrics_undelayed}", _fragment("backtest_metrics").replace("{lag}", "0"))
