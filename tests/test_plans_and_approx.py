@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from garpscan.plans import queries as q
+from garpscan.plans.audits import duplicate_deliveries
 from garpscan.plans.backtest import backtest
 from garpscan.sources.tables import Tables
 
@@ -31,6 +32,17 @@ def test_backtest_has_no_pairing_joins(spark, sf001):
     assert "BatchEvalPython" not in plan
 
 
+def test_repeated_deliveries_are_counted_without_copies_of_every_bar(spark):
+    rows = [("1", 1, "10"), ("1", 1, "10"), ("1", 2, None), (None, 1, "7"), (None, 3, "8"), ("2", 1, "5")]
+    bars = spark.createDataFrame(rows, "Code string, at int, C string").selectExpr(
+        "Code", "date'2024-08-14' AS Date", "C", "timestamp_seconds(at) AS fetched_at"
+    )
+    found = duplicate_deliveries(bars)
+    got = {r["Code"]: (r["rows"], r["deliveries"], r["closes"], r["conflicting"]) for r in found.collect()}
+    assert got == {"1": (3, 2, 2, True), None: (2, 2, 2, True)}
+    assert "Expand" not in _plan(found)
+
+
 def test_top_filing_days_within_bounds(spark, sf001):
     fin = Tables(spark, sf001).fin_summary.where("DiscDate IS NOT NULL")
     n = fin.count()
