@@ -67,6 +67,35 @@ def test_runs_shared_by_pages_of_a_host_are_cut_from_open_blocks(spark):
     assert got == {**{i: f"{text}\n\n{i} end" for i, text in enumerate(own)}, 4: banner, 5: banner}
 
 
+def test_repeated_text_decides_what_a_named_slot_holds(spark):
+    banner = " ".join(words(100, 12))
+    own = [" ".join(words(101 + i, 15)) for i in range(4)]
+    # Made-up pages: the class of the outer element sounds like a header, but everything is in it.
+    page = "<body class='header-fixed'><p>{}</p><p>{}</p><div class='ad'>buy {}</div><div class='comments'>{}</div>"
+    said = [" ".join(words(110 + i, 40)) for i in range(4)]
+    rows = [("http://host.a/", page.format(banner, own[i], i, said[i])) for i in range(4)]
+    rows += [("http://host.a/", f"<div class='header-fixed'>{' '.join(words(120, 20))}</div><article>A</article>")]
+    rows += [("http://lone.a/", f"<div class='ad'>{' '.join(words(121, 20))}</div>")]
+    rows += [("http://menu.a/", f"<div class='menu'>{banner}</div><p>{i}</p>") for i in range(4)]
+    got = {r["page_id"]: (r["text"], r["n_repeated"]) for r in page_text.extract_text(pages(spark, rows)).collect()}
+    assert [got[i] for i in range(10)] == [
+        *((text, 12) for text in own), ("A", 0), ("", 0), *((str(i), 12) for i in range(4))
+    ]
+
+
+def test_repeated_text_is_found_on_pages_with_an_article(spark):
+    banner = " ".join(words(130, 12))
+    rows = [("http://host.a/", f"<nav>{banner}</nav><article>{banner} {i}</article>") for i in range(3)]
+    got = {r["page_id"]: (r["text"], r["n_repeated"]) for r in page_text.extract_text(pages(spark, rows)).collect()}
+    assert got == {i: (f"{banner} {i}", 12) for i in range(3)}
+
+
+def test_a_page_delivered_twice_does_not_repeat_itself(spark):
+    table = pages(spark, [("http://host.a/", f"<p>{' '.join(words(131, 12))}</p>")])
+    got = [r["text"] for r in page_text.extract_text(table.union(table)).collect()]
+    assert got == [" ".join(words(131, 12))] * 2
+
+
 def test_runs_are_cut_however_many_groups_a_host_has(spark, monkeypatch):
     monkeypatch.setattr(page_text, "GROUP_PAGES", 2)
     banner = " ".join(words(80, 12))
